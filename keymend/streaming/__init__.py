@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+The repair works on one quiet snapshot of the store: every writer is stopped before it
+runs, so there is no stream to follow, no late data and no state to keep between
+micro-batches.  The batch plans in ``keymend.plans`` are the whole job; this package is
+kept empty on purpose.
+"""
