@@ -224,8 +224,17 @@ def dangling(
 LINK_KEY = ["root_prop_id", "contained_in", "prop_index"]
 
 
-def check_references(final: dict[str, DataFrame], string_class: str = steps.STRING_CLASS) -> DataFrame:
-    """References in the repaired tables that point at rows which no longer exist."""
+def check_references(
+    final: dict[str, DataFrame],
+    string_class: str = steps.STRING_CLASS,
+    link_key: list[str] | None = None,
+) -> DataFrame:
+    """References in the repaired tables that point at rows which no longer exist.
+
+    ``link_key`` names the columns that identify a property-map entry (by default root,
+    containing entry and index).
+    """
+    link_key = link_key or LINK_KEY
     cls, strings, values = final["prop_class"], final["prop_string_value"], final["prop_value"]
     ctx, link, app, entry = final["prop_unique_ctx"], final["prop_link"], final["audit_app"], final["audit_entry"]
     string_classes = broadcast_if_small(
@@ -236,8 +245,8 @@ def check_references(final: dict[str, DataFrame], string_class: str = steps.STRI
         dangling(values, "actual_type_id", cls, "id", "prop_value", ["id"]),
         dangling(string_values, "long_value", strings, "id", "prop_value", ["id"]),
         *[dangling(ctx, s, values, "id", "prop_unique_ctx", ["id"]) for s in steps.SLOTS],
-        dangling(link, "key_prop_id", values, "id", "prop_link", LINK_KEY),
-        dangling(link, "value_prop_id", values, "id", "prop_link", LINK_KEY),
+        dangling(link, "key_prop_id", values, "id", "prop_link", link_key),
+        dangling(link, "value_prop_id", values, "id", "prop_link", link_key),
         dangling(app, "app_name_id", values, "id", "audit_app", ["id"]),
         dangling(entry, "audit_user_id", values, "id", "audit_entry", ["id"]),
         dangling(entry, "audit_app_id", app, "id", "audit_entry", ["id"]),
