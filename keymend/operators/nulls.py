@@ -31,6 +31,20 @@ def present_patterns(df: DataFrame, cols: Sequence[str]) -> list[int]:
     return sorted(int(r["p"]) for r in rows)
 
 
+def present_patterns_both(
+    left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_cols: Sequence[str]
+) -> tuple[list[int], list[int]]:
+    """:func:`present_patterns` of two DataFrames in one Spark job."""
+    tagged = left.select(F.lit(0).alias("side"), null_pattern(left_cols).alias("p")).unionByName(
+        right.select(F.lit(1).alias("side"), null_pattern(right_cols).alias("p"))
+    )
+    rows = tagged.distinct().collect()
+    return (
+        sorted(int(r["p"]) for r in rows if r["side"] == 0),
+        sorted(int(r["p"]) for r in rows if r["side"] == 1),
+    )
+
+
 def not_in(
     left: DataFrame,
     right: DataFrame,
@@ -64,13 +78,20 @@ def not_in(
         raise ValueError("not_in needs the same, non-zero number of columns on both sides")
     full = (1 << k) - 1
     prefix = "__notin_"
-    right_patterns = [full] if right_null_free else present_patterns(right, right_cols)
     if left_patterns is not None:
         lps = sorted(set(left_patterns))
     elif k == 1:
         lps = [0, 1]
     else:
-        lps = present_patterns(left, left_cols)
+        lps = None
+    if right_null_free:
+        right_patterns = [full]
+        if lps is None:
+            lps = present_patterns(left, left_cols)
+    elif lps is None:
+        lps, right_patterns = present_patterns_both(left, left_cols, right, right_cols)
+    else:
+        right_patterns = present_patterns(right, right_cols)
 
     if not right_patterns or not lps:
         return left.withColumn(flag, F.lit(True)) if flag else left

@@ -19,6 +19,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` reliably in the checkpoint folder and cut its lineage.
 
     Used for mappings that several later steps read: they are computed once, survive the
-    loss of executors, and keep later plans short.
+    loss of executors, and keep later plans short.  The rows are cached while the
+    checkpoint is written, so the plan runs once rather than once per action.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist(blocking=False)
+    return stored
 
 
 def release(*dfs: DataFrame) -> None:
