@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.nulls import not_in, present_patterns
+from keymend.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
 def _mapping(mapping: DataFrame, after: str, before: str, prefix: str) -> DataFrame:
@@ -24,6 +26,28 @@ def _mapping(mapping: DataFrame, after: str, before: str, prefix: str) -> DataFr
     )
 
 
+def narrow_mapping(
+    df: DataFrame,
+    on: str,
+    mapping: DataFrame,
+    after: str,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """The part of ``mapping`` whose after ids occur in ``df[on]``, broadcast when small.
+
+    The distinct values of ``on`` are combined map-side, so a large table contributes
+    one row per value per task, however hot a value is.  When the narrowed mapping has
+    at most ``max_rows`` rows it is broadcast and the large table is joined in place,
+    without a shuffle; otherwise it is returned for a shuffle join.  The narrowed rows
+    are cached for the count and the join; lost blocks are recomputed from lineage.
+    """
+    keys = df.select(F.col(on).alias("__narrow_key")).where(F.col("__narrow_key").isNotNull()).distinct()
+    narrowed = mapping.join(keys, F.col(after) == F.col("__narrow_key"), "left_semi").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    return broadcast_if_small(narrowed, max_rows)
+
+
 def remap_column(
     df: DataFrame,
     col: str,
@@ -32,13 +56,20 @@ def remap_column(
     before: str = "before_id",
     on: str | None = None,
     where: Column | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
     """Set ``col`` to the mapped before id in rows whose ``on`` column is a mapped after id.
 
     ``on`` defaults to ``col``; ``where`` is an extra condition on the row.  Other rows,
     the other columns and the row count are unchanged.  Rows whose ``on`` is NULL never
     match; AQE splits a hot ``on`` value over several tasks.
+
+    With ``narrow`` the mapping is first cut down to the ids that ``df`` uses
+    (:func:`narrow_mapping`); for a large table with few distinct references (users,
+    link keys) that avoids shuffling the table at all.
     """
+    if narrow:
+        mapping = narrow_mapping(df, on or col, mapping, after)
     p = "__remap_"
     cond = F.col(on or col) == F.col(f"{p}after")
     if where is not None:

@@ -246,13 +246,24 @@ class RepairResult:
         return summary(self.plan.tables, self.tables)
 
 
+# Final tables the unique-key check reads; materialised so the check and every later use
+# share one computation.
+CHECKED_TABLES = ("prop_value", "prop_unique_ctx")
+
+
 def repair(
     tables: dict[str, DataFrame], check: bool = True, string_class: str = steps.STRING_CLASS
 ) -> RepairResult:
-    """Repair ``tables`` lazily; with ``check``, fail now if a unique key would break."""
+    """Repair ``tables``; with ``check``, fail now if a unique key would break.
+
+    With ``check`` the repaired value and context tables are materialised first, so the
+    check and whatever reads the result afterwards use one computation of them.
+    """
     plan = RepairPlan(tables, string_class=string_class)
     final = plan.final_tables()
     if check:
+        for name in CHECKED_TABLES:
+            final[name] = materialize(final[name])
         check_unique_keys(final)
     return RepairResult(plan, final)
 

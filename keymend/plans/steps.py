@@ -244,12 +244,16 @@ def context_remap_slot(
 
 def link_key_remap(prop_link: DataFrame, value_map: DataFrame) -> DataFrame:
     """Point each property-map entry's key at the original value."""
-    return remap_column(prop_link, "key_prop_id", value_map, "after_problem_id", "before_problem_id")
+    return remap_column(
+        prop_link, "key_prop_id", value_map, "after_problem_id", "before_problem_id", narrow=True
+    )
 
 
 def link_value_remap(prop_link: DataFrame, value_map: DataFrame) -> DataFrame:
     """Point each property-map entry's value at the original value; the final link table."""
-    return remap_column(prop_link, "value_prop_id", value_map, "after_problem_id", "before_problem_id")
+    return remap_column(
+        prop_link, "value_prop_id", value_map, "after_problem_id", "before_problem_id", narrow=True
+    )
 
 
 # --- audit ----------------------------------------------------------------------------
@@ -292,7 +296,9 @@ def audit_entry_app_remap(audit_entry: DataFrame, app_map: DataFrame) -> DataFra
 
 def audit_entry_user_remap(audit_entry: DataFrame, value_map: DataFrame) -> DataFrame:
     """Point entries at the original user value; the final audit entry table."""
-    return remap_column(audit_entry, "audit_user_id", value_map, "after_problem_id", "before_problem_id")
+    return remap_column(
+        audit_entry, "audit_user_id", value_map, "after_problem_id", "before_problem_id", narrow=True
+    )
 
 
 # --- deletes --------------------------------------------------------------------------
