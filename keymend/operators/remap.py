@@ -9,11 +9,12 @@ with a marker column, never with ``coalesce``, so a mapping to NULL really sets
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.operators.materialize import materialize
 from keymend.operators.nulls import not_in, present_patterns
 from keymend.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
@@ -28,23 +29,44 @@ def _mapping(mapping: DataFrame, after: str, before: str, prefix: str) -> DataFr
 
 def narrow_mapping(
     df: DataFrame,
-    on: str,
+    on: str | Sequence[str],
     mapping: DataFrame,
     after: str,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The part of ``mapping`` whose after ids occur in ``df[on]``, broadcast when small.
 
+    ``on`` may list several columns; an id used by any of them is kept.
+
     The distinct values of ``on`` are combined map-side, so a large table contributes
     one row per value per task, however hot a value is.  When the narrowed mapping has
     at most ``max_rows`` rows it is broadcast and the large table is joined in place,
     without a shuffle; otherwise it is returned for a shuffle join.  The narrowed rows
-    are cached for the count and the join; lost blocks are recomputed from lineage.
+    are checkpointed once and read by both the count and the join.
     """
-    keys = df.select(F.col(on).alias("__narrow_key")).where(F.col("__narrow_key").isNotNull()).distinct()
-    narrowed = mapping.join(keys, F.col(after) == F.col("__narrow_key"), "left_semi").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    cols = [on] if isinstance(on, str) else list(on)
+    keys = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.select(F.col(c).alias("__narrow_key")) for c in cols],
+    ).where(F.col("__narrow_key").isNotNull()).distinct()
+    narrowed = materialize(mapping.join(keys, F.col(after) == F.col("__narrow_key"), "left_semi"))
+    return broadcast_if_small(narrowed, max_rows)
+
+
+def narrow_mapping_ids(
+    df: DataFrame, cols: Sequence[str], ids: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """The ids (first column of ``ids``) that occur in any of ``cols`` of ``df``.
+
+    Like :func:`narrow_mapping` for several columns at once: distinct values are
+    combined map-side, and the result is broadcast when it has at most ``max_rows`` rows.
+    """
+    id_col = ids.columns[0]
+    keys = reduce(
+        lambda a, b: a.unionByName(b),
+        [df.select(F.col(c).alias("__narrow_key")) for c in cols],
+    ).where(F.col("__narrow_key").isNotNull()).distinct()
+    narrowed = materialize(ids.join(keys, F.col(id_col) == F.col("__narrow_key"), "left_semi"))
     return broadcast_if_small(narrowed, max_rows)
 
 

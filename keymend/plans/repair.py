@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.compare import change_counts, delete_only_counts
 from keymend.operators.duplicates import key_groups
 from keymend.operators.nulls import present_patterns
+from keymend.operators.remap import narrow_mapping, narrow_mapping_ids
+from keymend.operators.sizing import broadcast_if_small
 from keymend.plans import steps
 from keymend.sources.snapshot import materialize, publish_snapshot, release
 from keymend.sources.store import STORE_TABLES, check_store
@@ -104,7 +106,7 @@ class RepairPlan:
                 False,
             ),
             "context_lookup": (
-                lambda: steps.context_lookup(t["prop_unique_ctx"], s("value_duplicates")),
+                lambda: steps.context_lookup(t["prop_unique_ctx"], self.context_value_map()),
                 False,
             ),
             "context_collisions": (
@@ -164,15 +166,32 @@ class RepairPlan:
             self._built[name] = df
         return self._built[name]
 
-    def _slot(self, contexts: DataFrame, slot: int) -> DataFrame:
+    def slot_patterns(self) -> list[int]:
+        """NULL patterns of the three context slots (remapping never changes them)."""
         if self._slot_patterns is None:
             self._slot_patterns = present_patterns(self.tables["prop_unique_ctx"], steps.SLOTS)
+        return self._slot_patterns
+
+    def context_value_map(self) -> DataFrame:
+        """The value mapping cut down to ids the contexts use, broadcast when small.
+
+        Slot values only ever change to original ids, which are never copies, so the ids
+        of the contexts as given cover every slot step.
+        """
+        if "_context_value_map" not in self._built:
+            self._built["_context_value_map"] = narrow_mapping(
+                self.tables["prop_unique_ctx"], list(steps.SLOTS), self.step("value_duplicates"),
+                "after_problem_id",
+            )
+        return self._built["_context_value_map"]
+
+    def _slot(self, contexts: DataFrame, slot: int) -> DataFrame:
         return steps.context_remap_slot(
             contexts,
-            self.step("value_duplicates"),
+            self.context_value_map(),
             self.step("context_collisions"),
             slot,
-            self._slot_patterns,
+            self.slot_patterns(),
         )
 
     def final_tables(self) -> dict[str, DataFrame]:
@@ -223,7 +242,7 @@ def check_unique_keys(final: dict[str, DataFrame]) -> None:
 
 def summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows before and after, rows changed (not pairable with an identical
-    input row) and rows deleted."""
+    input row) and rows deleted, by comparing whole tables."""
     parts = []
     for name in STORE_TABLES:
         count = delete_only_counts if name in DELETE_ONLY else change_counts
@@ -231,6 +250,107 @@ def summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _hits(df: DataFrame, tests: list[tuple[str, DataFrame, Column | None]]) -> DataFrame:
+    """Rows of ``df`` where some column holds one of the given ids (and its condition holds)."""
+    out = df
+    flags = []
+    for i, (col, ids, cond) in enumerate(tests):
+        mark = f"__hit{i}"
+        keys = ids.select(F.col(ids.columns[0]).alias(f"__hk{i}")).distinct().withColumn(mark, F.lit(True))
+        on = F.col(col) == F.col(f"__hk{i}")
+        if cond is not None:
+            on = on & cond
+        out = out.join(keys, on, "left").drop(f"__hk{i}")
+        flags.append(F.col(mark).isNotNull())
+    return out.where(reduce(lambda a, b: a | b, flags)).select(*df.columns)
+
+
+def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """For each updated table: its input rows that a mapping touches, and what they become.
+
+    Every other input row passes through the repair unchanged.  The steps are row-wise
+    once the mappings are fixed, so the touched rows are repaired on their own with the
+    plan's mappings.  Small mappings are narrowed and broadcast, so finding the touched
+    rows of a large table does not shuffle it.
+    """
+    t = plan.tables
+    s = plan.step
+    string_map, class_map = s("string_duplicates"), s("class_duplicates")
+    value_map, movable = s("value_duplicates"), s("value_movable")
+    collisions, app_map = s("context_collisions"), s("audit_app_duplicates")
+    copies = value_map.select("after_problem_id")
+
+    def narrowed(df: DataFrame, cols: list[str]) -> DataFrame:
+        return narrow_mapping_ids(df, cols, copies)
+
+    out = {}
+    strings = t["prop_string_value"]
+    s_in = strings.where(F.lower(F.col("string_end_lower")) != F.col("string_end_lower"))
+    out["prop_string_value"] = (s_in, steps.string_lowercase(s_in, string_map))
+
+    string_id = steps.string_class_id(t["prop_class"], plan.string_class)
+    v_in = _hits(
+        t["prop_value"],
+        [
+            ("long_value", string_map.select("after_problem_sv_id"), F.col("actual_type_id") == string_id),
+            ("id", movable.select("after_problem_id"), None),
+            ("id", copies, None),
+        ],
+    )
+    v_out = steps.value_string_remap(v_in, string_map, t["prop_class"], plan.string_class)
+    v_out = steps.value_delete(steps.value_class_remap(v_out, movable), value_map)
+    out["prop_value"] = (v_in, v_out)
+
+    ctx = t["prop_unique_ctx"]
+    c_ids = narrowed(ctx, list(steps.SLOTS))
+    c_in = _hits(ctx, [(slot, c_ids, None) for slot in steps.SLOTS])
+    c_out = c_in
+    for n in (1, 2, 3):
+        c_out = steps.context_remap_slot(c_out, plan.context_value_map(), collisions, n, plan.slot_patterns())
+    out["prop_unique_ctx"] = (c_in, c_out)
+
+    link = t["prop_link"]
+    l_ids = narrowed(link, ["key_prop_id", "value_prop_id"])
+    l_in = _hits(link, [("key_prop_id", l_ids, None), ("value_prop_id", l_ids, None)])
+    out["prop_link"] = (l_in, steps.link_value_remap(steps.link_key_remap(l_in, value_map), value_map))
+
+    entry = t["audit_entry"]
+    lost_or_merged = broadcast_if_small(app_map.select("after_problem_aa_id"))
+    e_in = _hits(
+        entry,
+        [("audit_app_id", lost_or_merged, None), ("audit_user_id", narrowed(entry, ["audit_user_id"]), None)],
+    )
+    e_out = steps.audit_entry_user_remap(steps.audit_entry_app_remap(e_in, app_map), value_map)
+    out["audit_entry"] = (e_in, e_out)
+    return out
+
+
+def plan_summary(plan: RepairPlan, after: dict[str, DataFrame]) -> DataFrame:
+    """:func:`summary` of ``plan`` against its repaired tables ``after``, comparing only
+    the rows a mapping touches.
+
+    With ``in = U + T_in`` and ``out = U + T_out`` (U the untouched rows), the rows of
+    ``out`` pairable with identical rows of ``in`` number ``|U| + |T_out & T_in|`` for
+    every multiset, so ``rows_changed = |T_out| - |T_out & T_in|``: only the touched rows
+    are shuffled, not the whole store.  Row counts come from ``after``, which is
+    typically the published snapshot.
+    """
+    touched = touched_rows(plan)
+    parts = []
+    for name in STORE_TABLES:
+        counts = delete_only_counts(plan.tables[name], after[name], name)
+        if name in touched:
+            t_in, t_out = touched[name]
+            changed = change_counts(t_in, t_out, name).select(
+                F.col("table_name").alias("__t"), F.col("rows_changed").alias("__changed")
+            )
+            counts = counts.drop("rows_changed").join(changed, F.col("table_name") == F.col("__t")).select(
+                "table_name", "rows_before", "rows_after", F.col("__changed").alias("rows_changed"), "rows_deleted"
+            )
+        parts.append(counts)
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 class RepairResult:
     """Outcome of :func:`repair`: the repaired tables and the plan that built them."""
 
@@ -243,7 +363,7 @@ class RepairResult:
         return self.plan.mappings()
 
     def summary(self) -> DataFrame:
-        return summary(self.plan.tables, self.tables)
+        return plan_summary(self.plan, self.tables)
 
 
 # Final tables the unique-key check reads; materialised so the check and every later use
@@ -283,7 +403,7 @@ def repair_store(
         result.tables,
         target,
         run_id,
-        extra=lambda written: {"_summary": summary(result.plan.tables, written)},
+        extra=lambda written: {"_summary": plan_summary(result.plan, written)},
     )
     result.plan.release()
     spark = next(iter(tables.values())).sparkSession

@@ -67,3 +67,15 @@ def test_mappings_replace_earlier_run(spark, scratch):
     again = by_table(q.repair_mappings(spark, folder, database="km_review", location=f"{scratch}/m"), "mapping_name")
     assert {k: v["n_rows"] for k, v in first.items()} == {k: v["n_rows"] for k, v in again.items()}
     assert spark.table("km_review.value_duplicates").count() == first["value_duplicates"]["n_rows"]
+
+
+def test_touched_summary_equals_whole_table_summary(spark):
+    from keymend.plans.repair import RepairPlan, plan_summary, summary
+
+    for dataset in ("sf0.001", "odd"):
+        tables = read_store(spark, f"{data_dir()}/{dataset}")
+        plan = RepairPlan(tables)
+        final = plan.final_tables()
+        fast = sorted(tuple(r) for r in plan_summary(plan, final).collect())
+        whole = sorted(tuple(r) for r in summary(tables, final).collect())
+        assert fast == whole
