@@ -53,23 +53,6 @@ def narrow_mapping(
     return broadcast_if_small(narrowed, max_rows)
 
 
-def narrow_mapping_ids(
-    df: DataFrame, cols: Sequence[str], ids: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
-    """The ids (first column of ``ids``) that occur in any of ``cols`` of ``df``.
-
-    Like :func:`narrow_mapping` for several columns at once: distinct values are
-    combined map-side, and the result is broadcast when it has at most ``max_rows`` rows.
-    """
-    id_col = ids.columns[0]
-    keys = reduce(
-        lambda a, b: a.unionByName(b),
-        [df.select(F.col(c).alias("__narrow_key")) for c in cols],
-    ).where(F.col("__narrow_key").isNotNull()).distinct()
-    narrowed = materialize(ids.join(keys, F.col(id_col) == F.col("__narrow_key"), "left_semi"))
-    return broadcast_if_small(narrowed, max_rows)
-
-
 def remap_column(
     df: DataFrame,
     col: str,

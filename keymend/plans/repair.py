@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keymend.operators.compare import change_counts, delete_only_counts
 from keymend.operators.duplicates import key_groups
 from keymend.operators.nulls import present_patterns
-from keymend.operators.remap import narrow_mapping, narrow_mapping_ids
+from keymend.operators.remap import narrow_mapping
 from keymend.operators.sizing import broadcast_if_small
 from keymend.plans import steps
 from keymend.sources.snapshot import materialize, publish_snapshot, release
@@ -280,9 +280,6 @@ def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
     collisions, app_map = s("context_collisions"), s("audit_app_duplicates")
     copies = value_map.select("after_problem_id")
 
-    def narrowed(df: DataFrame, cols: list[str]) -> DataFrame:
-        return narrow_mapping_ids(df, cols, copies)
-
     out = {}
     strings = t["prop_string_value"]
     s_in = strings.where(F.lower(F.col("string_end_lower")) != F.col("string_end_lower"))
@@ -302,7 +299,7 @@ def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
     out["prop_value"] = (v_in, v_out)
 
     ctx = t["prop_unique_ctx"]
-    c_ids = narrowed(ctx, list(steps.SLOTS))
+    c_ids = plan.context_value_map().select("after_problem_id")
     c_in = _hits(ctx, [(slot, c_ids, None) for slot in steps.SLOTS])
     c_out = c_in
     for n in (1, 2, 3):
@@ -310,17 +307,20 @@ def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
     out["prop_unique_ctx"] = (c_in, c_out)
 
     link = t["prop_link"]
-    l_ids = narrowed(link, ["key_prop_id", "value_prop_id"])
+    l_map = narrow_mapping(link, ["key_prop_id", "value_prop_id"], value_map, "after_problem_id")
+    l_ids = l_map.select("after_problem_id")
     l_in = _hits(link, [("key_prop_id", l_ids, None), ("value_prop_id", l_ids, None)])
-    out["prop_link"] = (l_in, steps.link_value_remap(steps.link_key_remap(l_in, value_map), value_map))
+    l_out = steps.link_value_remap(steps.link_key_remap(l_in, l_map, narrow=False), l_map, narrow=False)
+    out["prop_link"] = (l_in, l_out)
 
     entry = t["audit_entry"]
     lost_or_merged = broadcast_if_small(app_map.select("after_problem_aa_id"))
+    u_map = narrow_mapping(entry, "audit_user_id", value_map, "after_problem_id")
     e_in = _hits(
         entry,
-        [("audit_app_id", lost_or_merged, None), ("audit_user_id", narrowed(entry, ["audit_user_id"]), None)],
+        [("audit_app_id", lost_or_merged, None), ("audit_user_id", u_map.select("after_problem_id"), None)],
     )
-    e_out = steps.audit_entry_user_remap(steps.audit_entry_app_remap(e_in, app_map), value_map)
+    e_out = steps.audit_entry_user_remap(steps.audit_entry_app_remap(e_in, app_map), u_map, narrow=False)
     out["audit_entry"] = (e_in, e_out)
     return out
 

@@ -242,17 +242,21 @@ def context_remap_slot(
 
 # --- links ----------------------------------------------------------------------------
 
-def link_key_remap(prop_link: DataFrame, value_map: DataFrame) -> DataFrame:
-    """Point each property-map entry's key at the original value."""
+def link_key_remap(prop_link: DataFrame, value_map: DataFrame, narrow: bool = True) -> DataFrame:
+    """Point each property-map entry's key at the original value.
+
+    ``narrow`` first cuts the mapping down to the keys in use (few and hot), so the link
+    table is joined against a broadcast mapping instead of being shuffled.
+    """
     return remap_column(
-        prop_link, "key_prop_id", value_map, "after_problem_id", "before_problem_id", narrow=True
+        prop_link, "key_prop_id", value_map, "after_problem_id", "before_problem_id", narrow=narrow
     )
 
 
-def link_value_remap(prop_link: DataFrame, value_map: DataFrame) -> DataFrame:
+def link_value_remap(prop_link: DataFrame, value_map: DataFrame, narrow: bool = True) -> DataFrame:
     """Point each property-map entry's value at the original value; the final link table."""
     return remap_column(
-        prop_link, "value_prop_id", value_map, "after_problem_id", "before_problem_id", narrow=True
+        prop_link, "value_prop_id", value_map, "after_problem_id", "before_problem_id", narrow=narrow
     )
 
 
@@ -294,10 +298,14 @@ def audit_entry_app_remap(audit_entry: DataFrame, app_map: DataFrame) -> DataFra
     )
 
 
-def audit_entry_user_remap(audit_entry: DataFrame, value_map: DataFrame) -> DataFrame:
-    """Point entries at the original user value; the final audit entry table."""
+def audit_entry_user_remap(audit_entry: DataFrame, value_map: DataFrame, narrow: bool = True) -> DataFrame:
+    """Point entries at the original user value; the final audit entry table.
+
+    ``narrow`` first cuts the mapping down to the users that occur, so the audit log,
+    the largest table, is joined against a broadcast mapping instead of being shuffled.
+    """
     return remap_column(
-        audit_entry, "audit_user_id", value_map, "after_problem_id", "before_problem_id", narrow=True
+        audit_entry, "audit_user_id", value_map, "after_problem_id", "before_problem_id", narrow=narrow
     )
 
 
