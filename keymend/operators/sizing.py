@@ -19,3 +19,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Materialise a derived join side once, then broadcast it if it is small.
+
+    For sides whose size is only known after computing them (names of the users in a
+    log, say): they are checkpointed, counted from the stored rows, and joined from there.
+    """
+    from keymend.operators.materialize import materialize
+
+    return broadcast_if_small(materialize(df), max_rows)

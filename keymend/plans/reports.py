@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import utc_month
-from keymend.operators.sizing import broadcast_if_small
+from keymend.operators.sizing import broadcast_if_small, small_side
 from keymend.plans import steps
 from keymend.plans.resolve import resolve_values
 
@@ -43,7 +43,8 @@ def audit_user_resolution(final: dict[str, DataFrame], string_class: str = steps
     names = _resolver(final, string_class)(entries, "audit_user_id").select(
         "audit_user_id", F.col("text").alias("user_name")
     )
-    return entries.join(names, "audit_user_id", "left").select("id", "audit_user_id", "user_name")
+    # One row per distinct user: joined in place when small, so the log is not shuffled.
+    return entries.join(small_side(names), "audit_user_id", "left").select("id", "audit_user_id", "user_name")
 
 
 def audit_user_entry_counts(final: dict[str, DataFrame], string_class: str = steps.STRING_CLASS) -> DataFrame:
