@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.compare import change_log as table_change_log
-from keymend.plans.repair import MAPPINGS, RepairPlan, check_unique_keys, repair, repair_store, summary
+from keymend.plans.repair import MAPPINGS, RepairPlan, check_unique_keys, plan_summary, repair, repair_store
 from keymend.sources.snapshot import (
     materialize,
     new_run_id,
@@ -94,7 +94,7 @@ def repair_to_fixpoint(
         final = plan.final_tables()
         check_unique_keys(final)
         final = {n: materialize(df) for n, df in final.items()}
-        summ = materialize(summary(current, final).withColumn("round", F.lit(rnd)))
+        summ = materialize(plan_summary(plan, final).withColumn("round", F.lit(rnd)))
         rounds.append(summ.select("round", "table_name", "rows_before", "rows_after", "rows_changed", "rows_deleted"))
         # Seven rows come back to decide whether to stop.
         still = summ.where((F.col("rows_changed") > 0) | (F.col("rows_deleted") > 0)).limit(1).count()

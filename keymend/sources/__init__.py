@@ -14,6 +14,7 @@ from keymend.sources.store import (
     check_store,
     load_report,
     read_store,
+    read_store_jdbc,
 )
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "publish_snapshot",
     "read_snapshot",
     "read_store",
+    "read_store_jdbc",
     "release",
     "stopped_attempts",
 ]
