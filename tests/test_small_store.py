@@ -182,3 +182,20 @@ def test_extra_columns_pass_through(spark):
     for name, df in final.items():
         assert df.columns == store[name].columns
         assert df.where(F.col("seen_at") != F.to_timestamp(F.lit("2024-05-01 10:00:00"))).count() == 0
+
+
+def test_failed_repair_publishes_nothing(spark, scratch):
+    from keymend.plans.repair import repair_store
+    from keymend.sources.snapshot import latest_snapshot
+
+    store = with_rows(spark, prop_unique_ctx=[(75, 0, 81, 920, 3, 688)])
+    with pytest.raises(RepairFailed):
+        repair_store(store, f"{scratch}/out")
+    assert latest_snapshot(spark, f"{scratch}/out") is None
+
+
+def test_missing_column_stops_repair(spark):
+    store = frames(spark, small_store_rows())
+    store["prop_value"] = store["prop_value"].drop("long_value")
+    with pytest.raises(ValueError, match="long_value"):
+        RepairPlan(store)
