@@ -251,12 +251,16 @@ def summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFr
 
 
 def _hits(df: DataFrame, tests: list[tuple[str, DataFrame, Column | None]]) -> DataFrame:
-    """Rows of ``df`` where some column holds one of the given ids (and its condition holds)."""
+    """Rows of ``df`` where some column holds one of the given ids (and its condition holds).
+
+    Each id set is the after-id column of a mapping, so it holds every id once and the
+    left joins cannot repeat a row; a broadcast hint on it is kept.
+    """
     out = df
     flags = []
     for i, (col, ids, cond) in enumerate(tests):
         mark = f"__hit{i}"
-        keys = ids.select(F.col(ids.columns[0]).alias(f"__hk{i}")).distinct().withColumn(mark, F.lit(True))
+        keys = ids.select(F.col(ids.columns[0]).alias(f"__hk{i}"), F.lit(True).alias(mark))
         on = F.col(col) == F.col(f"__hk{i}")
         if cond is not None:
             on = on & cond
