@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.compare import change_log as table_change_log
-from keymend.plans.repair import MAPPINGS, RepairPlan, check_unique_keys, plan_summary, repair, repair_store
+from keymend.plans.repair import (
+    MAPPINGS,
+    RepairPlan,
+    check_unique_keys,
+    plan_summary,
+    repair,
+    repair_store,
+    touched_rows,
+)
 from keymend.sources.snapshot import (
     materialize,
     new_run_id,
@@ -61,11 +69,19 @@ def publish_mappings(plan: RepairPlan, database: str, location: str) -> DataFram
 
 
 def change_log(plan: RepairPlan) -> DataFrame:
-    """Every deleted row and changed cell the repair makes, per table."""
+    """Every deleted row and changed cell the repair makes, per table.
+
+    Only rows a mapping touches can change or vanish in the updated tables, and every
+    copy of a row shares its key, so the log compares just those rows; the tables the
+    repair only deletes from are compared whole.
+    """
     final = plan.final_tables()
-    return _union(
-        [table_change_log(plan.tables[n], final[n], ROW_KEYS[n], n) for n in STORE_TABLES]
-    )
+    touched = touched_rows(plan)
+    parts = []
+    for n in STORE_TABLES:
+        before, after = touched[n] if n in touched else (plan.tables[n], final[n])
+        parts.append(table_change_log(before, after, ROW_KEYS[n], n))
+    return _union(parts)
 
 
 def rerun_summary(tables: dict[str, DataFrame], target: str) -> DataFrame:

@@ -117,11 +117,11 @@ class RepairPlan:
             "context_remap_slot2": (lambda: self._slot(s("context_remap_slot1"), 2), False),
             "context_remap_slot3": (lambda: self._slot(s("context_remap_slot2"), 3), False),
             "link_key_remap": (
-                lambda: steps.link_key_remap(t["prop_link"], s("value_duplicates")),
+                lambda: steps.link_key_remap(t["prop_link"], self.link_value_map(), narrow=False),
                 False,
             ),
             "link_value_remap": (
-                lambda: steps.link_value_remap(s("link_key_remap"), s("value_duplicates")),
+                lambda: steps.link_value_remap(s("link_key_remap"), self.link_value_map(), narrow=False),
                 False,
             ),
             "audit_app_duplicates": (
@@ -138,7 +138,7 @@ class RepairPlan:
             ),
             "audit_entry_user_remap": (
                 lambda: steps.audit_entry_user_remap(
-                    s("audit_entry_app_remap"), s("value_duplicates")
+                    s("audit_entry_app_remap"), self.user_value_map(), narrow=False
                 ),
                 False,
             ),
@@ -172,6 +172,23 @@ class RepairPlan:
             self._slot_patterns = present_patterns(self.tables["prop_unique_ctx"], steps.SLOTS)
         return self._slot_patterns
 
+    def _narrowed(self, key: str, table: str, cols: list[str]) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = narrow_mapping(
+                self.tables[table], cols, self.step("value_duplicates"), "after_problem_id"
+            )
+        return self._built[key]
+
+    def link_value_map(self) -> DataFrame:
+        """The value mapping cut down to ids the links use (keys and values), broadcast
+        when small.  Link keys are few and hot, so this usually spares the link table a
+        shuffle."""
+        return self._narrowed("_link_value_map", "prop_link", ["key_prop_id", "value_prop_id"])
+
+    def user_value_map(self) -> DataFrame:
+        """The value mapping cut down to the users of the audit log, broadcast when small."""
+        return self._narrowed("_user_value_map", "audit_entry", ["audit_user_id"])
+
     def context_value_map(self) -> DataFrame:
         """The value mapping cut down to ids the contexts use, broadcast when small.
 
@@ -311,7 +328,7 @@ def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
     out["prop_unique_ctx"] = (c_in, c_out)
 
     link = t["prop_link"]
-    l_map = narrow_mapping(link, ["key_prop_id", "value_prop_id"], value_map, "after_problem_id")
+    l_map = plan.link_value_map()
     l_ids = l_map.select("after_problem_id")
     l_in = _hits(link, [("key_prop_id", l_ids, None), ("value_prop_id", l_ids, None)])
     l_out = steps.link_value_remap(steps.link_key_remap(l_in, l_map, narrow=False), l_map, narrow=False)
@@ -319,7 +336,7 @@ def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
 
     entry = t["audit_entry"]
     lost_or_merged = broadcast_if_small(app_map.select("after_problem_aa_id"))
-    u_map = narrow_mapping(entry, "audit_user_id", value_map, "after_problem_id")
+    u_map = plan.user_value_map()
     e_in = _hits(
         entry,
         [("audit_app_id", lost_or_merged, None), ("audit_user_id", u_map.select("after_problem_id"), None)],
