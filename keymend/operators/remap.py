@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keymend.operators.materialize import materialize
 from keymend.operators.nulls import not_in, present_patterns
-from keymend.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from keymend.operators.sizing import broadcast_if_small
 
 
 def _mapping(mapping: DataFrame, after: str, before: str, prefix: str) -> DataFrame:
@@ -32,7 +32,7 @@ def narrow_mapping(
     on: str | Sequence[str],
     mapping: DataFrame,
     after: str,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """The part of ``mapping`` whose after ids occur in ``df[on]``, broadcast when small.
 

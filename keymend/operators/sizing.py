@@ -8,20 +8,34 @@ from pyspark.sql import functions as F
 # Rows of a few BIGINT columns: well under the default 10 MB broadcast limit.
 DEFAULT_BROADCAST_ROWS = 100_000
 
+# Session setting that overrides DEFAULT_BROADCAST_ROWS.
+BROADCAST_ROWS_CONF = "keymend.broadcast.maxRows"
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+
+def broadcast_limit(df: DataFrame, max_rows: int | None = None) -> int:
+    """The row limit for broadcasting: ``max_rows``, else the session setting, else the default."""
+    if max_rows is not None:
+        return max_rows
+    conf = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
     Meant for dictionary-sized sides (class and application mappings) joined to large
     tables: broadcasting them avoids shuffling the large side at all.  The count is an
     action, so pass a cheap or materialised DataFrame.  Past the limit the join falls back
-    to a shuffle join, which AQE may still turn into a broadcast at run time.
+    to a shuffle join, which AQE may still turn into a broadcast at run time.  The limit
+    is ``max_rows``, else the session setting ``keymend.broadcast.maxRows``, else
+    :data:`DEFAULT_BROADCAST_ROWS`.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = broadcast_limit(df, max_rows)
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Materialise a derived join side once, then broadcast it if it is small.
 
     For sides whose size is only known after computing them (names of the users in a

@@ -60,3 +60,11 @@ def test_filter_reaches_scan(spark):
 def test_entry_scan_reads_only_used_columns(spark):
     text = plan_text(q.audit_user_resolution(spark, f"{data_dir()}/sf0.001"))
     assert "audit_values_id" not in text
+
+
+def test_audit_log_is_not_shuffled(spark):
+    """The largest table is remapped against broadcast mappings, so it never crosses a shuffle."""
+    text = plan_text(q.audit_entry_user_remap(spark, f"{data_dir()}/sf0.001"))
+    physical = text.split("\n\n")[0]
+    assert "Exchange hashpartitioning" not in physical
+    assert physical.count("BroadcastHashJoin") >= 2
