@@ -56,14 +56,15 @@ def read_store(
     source: str,
     names: tuple[str, ...] = STORE_TABLES,
     fmt: str = "parquet",
+    suffix: str = ".parquet",
 ) -> dict[str, DataFrame]:
-    """Read the store's tables from a folder (``<source>/<name>.parquet``) or a database.
+    """Read the store's tables from a folder (``<source>/<name><suffix>``) or a database.
 
-    ``fmt="parquet"`` reads files; ``fmt="catalog"`` reads ``<source>.<name>`` tables
-    registered in the session catalog.
+    ``fmt="parquet"`` reads files (a file or a folder per table); ``fmt="catalog"``
+    reads ``<source>.<name>`` tables registered in the session catalog.
     """
     if fmt == "parquet":
-        return {n: spark.read.parquet(f"{source.rstrip('/')}/{n}.parquet") for n in names}
+        return {n: spark.read.parquet(f"{source.rstrip('/')}/{n}{suffix}") for n in names}
     if fmt == "catalog":
         return {n: spark.table(f"{source}.{n}") for n in names}
     raise ValueError(f"unknown format {fmt!r}")
