@@ -65,9 +65,10 @@ def remap_column(
 ) -> DataFrame:
     """Set ``col`` to the mapped before id in rows whose ``on`` column is a mapped after id.
 
-    ``on`` defaults to ``col``; ``where`` is an extra condition on the row.  Other rows,
-    the other columns and the row count are unchanged.  Rows whose ``on`` is NULL never
-    match; AQE splits a hot ``on`` value over several tasks.
+    ``on`` defaults to ``col``; ``where`` is an extra condition on the row: only rows
+    meeting it go through the join, the others are passed through without a shuffle.
+    Other rows, the other columns and the row count are unchanged.  Rows whose ``on`` is
+    NULL never match; AQE splits a hot ``on`` value over several tasks.
 
     With ``narrow`` the mapping is first cut down to the ids that ``df`` uses
     (:func:`narrow_mapping`); for a large table with few distinct references (users,
@@ -75,11 +76,13 @@ def remap_column(
     """
     if narrow:
         mapping = narrow_mapping(df, on or col, mapping, after)
-    p = "__remap_"
-    cond = F.col(on or col) == F.col(f"{p}after")
     if where is not None:
-        cond = cond & where
-    joined = df.join(_mapping(mapping, after, before, p), cond, "left")
+        # Only rows meeting ``where`` can change: join just those, pass the rest through.
+        cond = F.coalesce(where, F.lit(False))
+        changed = remap_column(df.where(cond), col, mapping, after, before, on)
+        return changed.unionByName(df.where(~cond))
+    p = "__remap_"
+    joined = df.join(_mapping(mapping, after, before, p), F.col(on or col) == F.col(f"{p}after"), "left")
     hit = F.col(f"{p}hit").isNotNull()
     return joined.withColumn(col, F.when(hit, F.col(f"{p}before")).otherwise(F.col(col))).drop(
         f"{p}after", f"{p}before", f"{p}hit"
@@ -98,14 +101,16 @@ def normalize_column(
 
     The exclusion follows SQL ``NOT IN`` (see :func:`keymend.operators.nulls.not_in`):
     a NULL in ``exclude`` blocks every row, and a NULL ``on`` is blocked by any row.
+    Only rows that ``fn`` would change are tested against ``exclude``; the rest, usually
+    most of the table, pass through without a shuffle.
     """
     flag = "__norm_ok"
-    flagged = not_in(df, exclude, [on], [exclude_col or on], flag=flag)
     new = fn(F.col(col))
-    change = F.col(flag) & (new != F.col(col))
-    return flagged.withColumn(col, F.when(change, new).otherwise(F.col(col))).drop(flag).select(
-        *df.columns
-    )
+    differs = F.coalesce(new != F.col(col), F.lit(False))
+    # Only rows that ``fn`` would change need the NOT IN test; the rest pass through.
+    candidates = not_in(df.where(differs), exclude, [on], [exclude_col or on], flag=flag)
+    changed = candidates.withColumn(col, F.when(F.col(flag), new).otherwise(F.col(col))).drop(flag)
+    return changed.select(*df.columns).unionByName(df.where(~differs))
 
 
 def lookup_columns(
