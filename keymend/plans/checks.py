@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import row_key
 from keymend.operators.duplicates import case_variants, key_groups
+from keymend.operators.materialize import materialize
 from keymend.operators.remap import lookup_columns, remap_column
 from keymend.operators.sizing import broadcast_if_small
 from keymend.plans import steps
@@ -221,6 +222,42 @@ def dangling(
     ).distinct()
 
 
+def dangling_many(
+    edges: list[tuple[DataFrame, str, str, list[str]]], parent: DataFrame, parent_col: str
+) -> DataFrame:
+    """:func:`dangling` for several references into one parent, checked in one join.
+
+    ``edges`` holds (child, column, table name, key columns).  The distinct references
+    of every edge are tagged, unioned and checked against the parent ids with a single
+    anti join, so the parent's ids are shuffled once however many columns point at it.
+    The missing references, normally few, are stored once and fetched per edge.
+    """
+    refs = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            child.select(F.lit(i).alias("__edge"), F.col(col).alias("__ref"))
+            .where(F.col("__ref").isNotNull())
+            for i, (child, col, _, _) in enumerate(edges)
+        ],
+    ).distinct()
+    missing = materialize(
+        refs.join(parent.select(F.col(parent_col).alias("__pid")), F.col("__ref") == F.col("__pid"), "left_anti")
+    )
+    parts = []
+    for i, (child, col, table, key_cols) in enumerate(edges):
+        gone = broadcast_if_small(missing.where(F.col("__edge") == F.lit(i)).select("__ref"))
+        rows = child.join(gone, F.col(col) == F.col("__ref"), "left_semi")
+        parts.append(
+            rows.select(
+                F.lit(table).alias("table_name"),
+                F.lit(col).alias("column_name"),
+                row_key(*key_cols).alias("row_key"),
+                F.col(col).alias("missing_id"),
+            ).distinct()
+        )
+    return _union(parts)
+
+
 LINK_KEY = ["root_prop_id", "contained_in", "prop_index"]
 
 
@@ -241,14 +278,17 @@ def check_references(
         cls.where(F.col("java_class_name") == F.lit(string_class)).select(F.col("id").alias("__sc"))
     )
     string_values = values.join(string_classes, F.col("actual_type_id") == F.col("__sc"), "left_semi")
+    to_values = [
+        *[(ctx, s, "prop_unique_ctx", ["id"]) for s in steps.SLOTS],
+        (link, "key_prop_id", "prop_link", link_key),
+        (link, "value_prop_id", "prop_link", link_key),
+        (app, "app_name_id", "audit_app", ["id"]),
+        (entry, "audit_user_id", "audit_entry", ["id"]),
+    ]
     parts = [
         dangling(values, "actual_type_id", cls, "id", "prop_value", ["id"]),
         dangling(string_values, "long_value", strings, "id", "prop_value", ["id"]),
-        *[dangling(ctx, s, values, "id", "prop_unique_ctx", ["id"]) for s in steps.SLOTS],
-        dangling(link, "key_prop_id", values, "id", "prop_link", link_key),
-        dangling(link, "value_prop_id", values, "id", "prop_link", link_key),
-        dangling(app, "app_name_id", values, "id", "audit_app", ["id"]),
-        dangling(entry, "audit_user_id", values, "id", "audit_entry", ["id"]),
+        dangling_many(to_values, values, "id"),
         dangling(entry, "audit_app_id", app, "id", "audit_entry", ["id"]),
     ]
     return _union(parts)
