@@ -79,3 +79,15 @@ def test_touched_summary_equals_whole_table_summary(spark):
         fast = sorted(tuple(r) for r in plan_summary(plan, final).collect())
         whole = sorted(tuple(r) for r in summary(tables, final).collect())
         assert fast == whole
+
+
+def test_command_line_log_and_check(spark, scratch):
+    from keymend.__main__ import main
+    from keymend.plans.jobs import change_log
+    from keymend.plans.repair import RepairPlan
+
+    folder = f"{data_dir()}/sf0.001"
+    assert main(["log", folder, f"{scratch}/log"]) == 0
+    written = spark.read.parquet(f"{scratch}/log").count()
+    assert written == change_log(RepairPlan(read_store(spark, folder))).count()
+    assert main(["check", folder]) == 0
