@@ -226,3 +226,14 @@ def test_shuffle_joins_give_the_same_repair(spark):
             spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", old_aqe)
     assert got == expected
     assert ("audit_entry", 4, 4, 3, 0) in summary
+
+
+def test_null_text_against_no_duplicates_follows_sql(spark):
+    """NULL NOT IN (empty set) is TRUE in SQL, so with no duplicated strings a NULL text
+    does not block lower-casing its end column."""
+    strings = spark.createDataFrame(
+        [(1, None, "ABC", 7), (2, "x", "X", 8)], SCHEMAS["prop_string_value"]
+    )
+    plan = RepairPlan({**frames(spark, small_store_rows()), "prop_string_value": strings})
+    assert rows(plan.step("string_duplicates")) == []
+    assert rows(plan.step("string_lowercase")) == [(1, None, "abc", 7), (2, "x", "x", 8)]
