@@ -109,8 +109,11 @@ def link_entries_resolved(final: dict[str, DataFrame], string_class: str = steps
     links = final["prop_link"].select(
         "root_prop_id", "contained_in", "prop_index", "key_prop_id", "value_prop_id"
     ).distinct()
-    keys = resolve(links, "key_prop_id", "key_").select("key_prop_id", "key_text")
-    vals = resolve(links, "value_prop_id", "value_").select("value_prop_id", "value_class", "value_text")
+    # Resolved once per distinct id; joined in place when small (link keys are few).
+    keys = small_side(resolve(links, "key_prop_id", "key_").select("key_prop_id", "key_text"))
+    vals = small_side(
+        resolve(links, "value_prop_id", "value_").select("value_prop_id", "value_class", "value_text")
+    )
     return (
         links.join(keys, "key_prop_id", "left")
         .join(vals, "value_prop_id", "left")
@@ -125,7 +128,7 @@ def context_triples_resolved(final: dict[str, DataFrame], string_class: str = st
     slot_ids = (
         ctx.select(F.explode(F.array(*[F.col(s) for s in steps.SLOTS])).alias("vid"))
     )
-    resolved = resolve(slot_ids, "vid")
+    resolved = small_side(resolve(slot_ids, "vid"))
     out = ctx
     for n, s in enumerate(steps.SLOTS, start=1):
         r = resolved.select(
