@@ -32,7 +32,7 @@ def narrow_mapping(
     on: str | Sequence[str],
     mapping: DataFrame,
     after: str,
-    max_rows: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """The part of ``mapping`` whose after ids occur in ``df[on]``, broadcast when small.
 
@@ -40,7 +40,7 @@ def narrow_mapping(
 
     The distinct values of ``on`` are combined map-side, so a large table contributes
     one row per value per task, however hot a value is.  When the narrowed mapping has
-    at most ``max_rows`` rows it is broadcast and the large table is joined in place,
+    at most ``max_bytes`` bytes it is broadcast and the large table is joined in place,
     without a shuffle; otherwise it is returned for a shuffle join.  The narrowed rows
     are checkpointed once and read by both the count and the join.
     """
@@ -50,7 +50,7 @@ def narrow_mapping(
         [df.select(F.col(c).alias("__narrow_key")) for c in cols],
     ).where(F.col("__narrow_key").isNotNull()).distinct()
     narrowed = materialize(mapping.join(keys, F.col(after) == F.col("__narrow_key"), "left_semi"))
-    return broadcast_if_small(narrowed, max_rows)
+    return broadcast_if_small(narrowed, max_bytes)
 
 
 def remap_column(

@@ -5,42 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few BIGINT columns: well under the default 10 MB broadcast limit.
-DEFAULT_BROADCAST_ROWS = 100_000
+from keymend.operators.materialize import materialize
 
-# Session setting that overrides DEFAULT_BROADCAST_ROWS.
-BROADCAST_ROWS_CONF = "keymend.broadcast.maxRows"
+#: Sides of up to this many bytes are sent to every executor.
+DEFAULT_BROADCAST_BYTES = 8 << 20
 
+#: Session setting that overrides DEFAULT_BROADCAST_BYTES.
+BROADCAST_BYTES_CONF = "keymend.broadcast.maxBytes"
 
-def broadcast_limit(df: DataFrame, max_rows: int | None = None) -> int:
-    """The row limit for broadcasting: ``max_rows``, else the session setting, else the default."""
-    if max_rows is not None:
-        return max_rows
-    conf = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(conf) if conf else DEFAULT_BROADCAST_ROWS
 
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all rows: the lengths of texts, 8 for any other field and 16 for each row."""
+    row = F.lit(16 + 8 * len(df.columns))
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            row = row + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    return df.agg(F.sum(row.cast("long"))).first()[0] or 0
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    Meant for dictionary-sized sides (class and application mappings) joined to large
-    tables: broadcasting them avoids shuffling the large side at all.  The count is an
-    action, so pass a cheap or materialised DataFrame.  Past the limit the join falls back
-    to a shuffle join, which AQE may still turn into a broadcast at run time.  The limit
-    is ``max_rows``, else the session setting ``keymend.broadcast.maxRows``, else
-    :data:`DEFAULT_BROADCAST_ROWS`.
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``F.broadcast(df)`` when the rows of ``df`` fit into ``max_bytes``, else ``df`` unchanged.
+
+    Broadcasting the small side of a join avoids shuffling the large one.  Measuring is an
+    action that sends one row per task, so pass a cheap or materialised DataFrame.  Past
+    the limit the join shuffles, and AQE splits its hot keys.  The limit is ``max_bytes``,
+    else the session setting ``keymend.broadcast.maxBytes``, else
+    :data:`DEFAULT_BROADCAST_BYTES`.
     """
-    limit = broadcast_limit(df, max_rows)
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    if max_bytes is None:
+        max_bytes = int(df.sparkSession.conf.get(BROADCAST_BYTES_CONF, None) or DEFAULT_BROADCAST_BYTES)
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
-def small_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def small_side(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Materialise a derived join side once, then broadcast it if it is small.
 
     For sides whose size is only known after computing them (names of the users in a
-    log, say): they are checkpointed, counted from the stored rows, and joined from there.
+    log, say): they are checkpointed, measured from the stored rows, and joined from there.
     """
-    from keymend.operators.materialize import materialize
-
-    return broadcast_if_small(materialize(df), max_rows)
+    return broadcast_if_small(materialize(df), max_bytes)

@@ -204,11 +204,11 @@ def test_missing_column_stops_repair(spark):
 def test_shuffle_joins_give_the_same_repair(spark):
     """With no broadcasting at all, every join takes its shuffle path; results must not change."""
     expected = {name: rows(df) for name, df in repair(frames(spark, small_store_rows())).tables.items()}
-    old_rows = spark.conf.get("keymend.broadcast.maxRows", None)
+    old_rows = spark.conf.get("keymend.broadcast.maxBytes", None)
     old_auto = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     old_aqe = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
     try:
-        spark.conf.set("keymend.broadcast.maxRows", "0")
+        spark.conf.set("keymend.broadcast.maxBytes", "0")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
         result = repair(frames(spark, small_store_rows()))
@@ -216,9 +216,9 @@ def test_shuffle_joins_give_the_same_repair(spark):
         summary = rows(result.summary())
     finally:
         if old_rows is None:
-            spark.conf.unset("keymend.broadcast.maxRows")
+            spark.conf.unset("keymend.broadcast.maxBytes")
         else:
-            spark.conf.set("keymend.broadcast.maxRows", old_rows)
+            spark.conf.set("keymend.broadcast.maxBytes", old_rows)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_auto)
         if old_aqe is None:
             spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
