@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keymend.llm.block_labels import extract_articles
 from keymend.llm.fingerprints import fingerprint_edits
 from keymend.llm.mixing import mixed_texts
+from keymend.llm.near_duplicates import near_duplicates
 from keymend.llm.neighbours import nearest_neighbours
 from keymend.llm.toxicity import in_fold, score_toxicity, train_on
 from keymend.llm.url_rules import judge_urls
@@ -56,3 +57,8 @@ def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(_table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts with at least 90% of their word triples in common."""
+    return near_duplicates(_table(spark, folder, "documents"), width=3, percent=90).withColumnRenamed("id", "doc_id")
