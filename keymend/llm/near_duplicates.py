@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymend.llm.components import components
@@ -24,6 +24,9 @@ from keymend.operators.sizing import broadcast_if_small
 #: Sizes of sets are cut into bands whose limits grow by this factor.
 GROWTH = 1.25
 _LIMITS = np.unique(np.ceil(GROWTH ** np.arange(0, 130)).astype(np.int64))
+#: 64-bit words of the short sketch that pairs are compared by before their texts are.
+SHORT = 16
+_SHORT = [f"s{i}" for i in range(SHORT)]
 #: With at least so many rows, similar texts agree in several; empty rows then aren't joined.
 MANY_ROWS = 12
 
@@ -58,14 +61,27 @@ def sketch_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def short_sketch(hashes: np.ndarray) -> np.ndarray:
+    """A parity sketch of fixed length: each shingle flips one of 64 * SHORT bits."""
+    bits = np.bincount((hashes % np.uint64(64 * SHORT)).astype(np.int64), minlength=64 * SHORT) & 1
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the sketches of two members x and y leave room for the wanted similarity."""
+    apart = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(SHORT)), F.lit(0))
+    return (100 + percent) * apart <= (100 - percent) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+
+
 def _describe(width: int) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), width))
             sums = np.array([[mix(s).sum(), mix(s + np.uint64(1)).sum()] for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+            short = np.array([short_sketch(s) for s in sets], np.int64).reshape(-1, SHORT)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
-                names=["id", "n_shingles", "f1", "f2"])
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *[pa.array(c) for c in np.hstack([sums, short]).T]],
+                names=["id", "n_shingles", "f1", "f2", *_SHORT])
 
     return describe
 
@@ -105,44 +121,34 @@ def _links(candidates: DataFrame, texts: DataFrame, width: int, percent: int) ->
     """Links between the texts that share a key, enough of them to connect what is similar.
 
     In each key's group the text that shares most keys with others comes first: usually the
-    one that the others were copied from. It is compared with the whole group, which mostly
-    joins the group into one component. Where it doesn't, the next text is compared with
-    those outside its component, then the next two, four and so on, until each group is one
-    component or all its pairs of different components are compared.
+    one that the others were copied from. Comparing it with the whole group joins most of the
+    group into one component. Where several remain, texts of different components are compared
+    too. Only pairs whose short sketches allow the similarity are made and verified.
     """
     sizes = candidates.groupBy("key").agg(F.count("id").alias("size"))
     known = candidates.join(sizes, "key").groupBy("id").agg(F.sum("size").alias("known"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("known"), "id"))
-    members = materialize(candidates.join(known, "id").select("key", "id", place.alias("place")))
-    ids = members.select("id").distinct()
-    texts = texts.join(broadcast_if_small(materialize(ids)), "id", "left_semi")
-    low, high, links, checked = 1, 1, None, None
-    while True:
-        first = members.where(F.col("place").between(low, high)).select("key", F.col("id").alias("a"), F.col("place").alias("at"))
-        pairs = first.join(members, "key").where("place > at").select("a", F.col("id").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if links is not None:
-            part = components(links)
-            labelled = (
-                members.select("key", "id", "place").join(part, F.col("id") == F.col("node"), "left")
-                .select("key", "id", "place", F.coalesce("component", "id").alias("component")))
-            split = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("place").alias("last"))
-            split = split.where((F.col("least") < F.col("most")) & (F.col("last") > low))
-            labelled = materialize(labelled.join(split.select("key"), "key"))
-            if labelled.isEmpty():
-                return links
-            first = labelled.where(F.col("place").between(low, high)).select(
-                "key", F.col("id").alias("a"), F.col("place").alias("at"), F.col("component").alias("own"))
-            pairs = first.join(labelled, "key").where("place > at and component != own").select(
-                F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().join(checked, ["a", "b"], "left_anti")
-        found = materialize(
+    members = materialize(candidates.join(known, "id").withColumn("place", place).drop("known"))
+    texts = texts.join(broadcast_if_small(materialize(members.select("id").distinct())), "id", "left_semi")
+    pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
+    alike = (F.col("x.key") == F.col("y.key")) & _may_link(percent)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return materialize(
             pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify(width, percent), "a long, b long, linked boolean"))
-        new = found.where("linked").select("a", "b")
-        links = new if links is None else links.unionByName(new)
-        checked = found.select("a", "b") if checked is None else checked.unionByName(found.select("a", "b"))
-        low, high = high + 1, 2 * high + 1
+
+    first = members.where("place = 1").alias("x").join(members.where("place > 1").alias("y"), alike).select(*pair).distinct()
+    first = verified(first)
+    part = materialize(components(first.where("linked")))
+    members = members.join(part, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = materialize(members.join(split.select("key"), "key"))
+    apart = (F.col("x.place") < F.col("y.place")) & (F.col("x.component") != F.col("y.component"))
+    rest = members.alias("x").join(members.alias("y"), alike & apart).select(*pair).distinct()
+    rest = verified(rest.join(first, ["a", "b"], "left_anti"))
+    return first.unionByName(rest).where("linked").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,10 +163,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     joined through a few of its texts, so copies aren't expanded into pairs.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null")
-    sets = materialize(texts.mapInArrow(_describe(width), "id long, n_shingles long, f1 long, f2 long"))
+    sets = materialize(texts.mapInArrow(_describe(width), ", ".join(f"{c} long" for c in ["id", "n_shingles", "f1", "f2", *_SHORT])))
     same = ["n_shingles", "f1", "f2"]
     classes = sets.where("n_shingles > 0").groupBy(same).agg(F.min("id").alias("rep"))
-    classes = materialize(sets.join(classes, same, "left").select("id", "n_shingles", F.coalesce("rep", "id").alias("rep")))
+    classes = materialize(sets.join(classes, same, "left").select("id", "n_shingles", F.coalesce("rep", "id").alias("rep"), *_SHORT))
 
     keys = texts.mapInArrow(_sketch(width, percent), "key long, id long")
     group = Window.partitionBy("key")
@@ -169,8 +175,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         .where("low < high").select("key", "id"))
     shared = shared.join(classes.select("id", "rep"), "id").select("key", F.col("rep").alias("id")).distinct()
     alone = shared.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    candidates = materialize(shared.join(alone, "key"))
-    links = _links(candidates, texts, width, percent)
+    candidates = shared.join(alone, "key").join(classes.where("id = rep").select("id", "n_shingles", *_SHORT), "id")
+    links = _links(materialize(candidates), texts, width, percent)
     found = components(links)
     return classes.join(found, F.col("rep") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
 
