@@ -10,6 +10,7 @@ from keymend.llm.fingerprints import fingerprint_edits
 from keymend.llm.mixing import mixed_texts
 from keymend.llm.near_duplicates import near_duplicates
 from keymend.llm.neighbours import nearest_neighbours
+from keymend.llm.repeats import count_repeats
 from keymend.llm.toxicity import in_fold, score_toxicity, train_on
 from keymend.llm.url_rules import judge_urls
 
@@ -62,3 +63,8 @@ def extract_page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts with at least 90% of their word triples in common."""
     return near_duplicates(_table(spark, folder, "documents"), width=3, percent=90).withColumnRenamed("id", "doc_id")
+
+
+def count_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 400 bytes that occur elsewhere are removed."""
+    return count_repeats(_table(spark, folder, "documents"), length=400).withColumnRenamed("id", "doc_id")
