@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from keymend.llm.fingerprints import fingerprint_edits
 from keymend.llm.mixing import mixed_texts
 from keymend.llm.near_duplicates import near_duplicates
 from keymend.llm.neighbours import nearest_neighbours
+from keymend.llm.pieces import encode
 from keymend.llm.repeats import count_repeats
 from keymend.llm.toxicity import in_fold, score_toxicity, train_on
 from keymend.llm.url_rules import judge_urls
@@ -68,3 +71,10 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def count_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when strings of 400 bytes that occur elsewhere are removed."""
     return count_repeats(_table(spark, folder, "documents"), length=400).withColumnRenamed("id", "doc_id")
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, with the model in the folder TOKENIZER_DIR."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode(docs, model_file).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
