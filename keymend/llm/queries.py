@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.llm.block_labels import extract_articles
+from keymend.llm.class_model import score_texts
 from keymend.llm.fingerprints import fingerprint_edits
 from keymend.llm.mixing import mixed_texts
 from keymend.llm.near_duplicates import near_duplicates
@@ -78,3 +79,10 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return encode(docs, model_file).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+
+
+def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a language model learnt from six sevenths of them."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = score_texts(_table(spark, folder, "documents"), ~held_out).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
