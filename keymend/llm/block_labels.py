@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from keymend.llm.batches import map_batches
 from keymend.llm.html_blocks import Block, text_blocks
 from keymend.llm.textbytes import text_buffer, words
 
@@ -275,4 +276,4 @@ def extract_articles(pages: DataFrame, html_col: str = "html") -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], names=names)
 
-    return pages.mapInArrow(extract, StructType([*pages.schema.fields, StructField("text", StringType()), StructField("n_chars", LongType())]))
+    return map_batches(pages, extract, StructType([*pages.schema.fields, StructField("text", StringType()), StructField("n_chars", LongType())]))

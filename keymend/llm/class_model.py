@@ -198,7 +198,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     with np.errstate(divide="ignore"):
         shifts = np.log10((table + PRIOR * sizes / max(sizes.sum(), 1)) / (seen + PRIOR)[:, None]) + np.log10(1 - 10**new)[:, None]
         word_counts = counts.sum(0)
-        word_logs = np.log10(word_counts / sizes[of])
+        word_logs = np.log10(word_counts / np.maximum(sizes[of], 1))
     train_tokens = int(table.sum())
     total = train_tokens + after.count() + int((word_counts > 0).sum()) + 1
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from keymend.llm.batches import map_batches
+
 #: A word is at most one space with what follows it, up to a space, a line end or this many characters.
 LONGEST_WORD = 64
 _WORD = re.compile(rf" ?[^ \n]{{1,{LONGEST_WORD}}}|[ \n]")
@@ -148,7 +150,7 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
                     rows.append(ids)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, pa.list_(pa.int32()))], names=names)
 
-    return docs.mapInArrow(encode_batch, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
+    return map_batches(docs, encode_batch, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
 def decoder(model_file: str) -> Callable[[list[int]], str]:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keymend.llm.batches import map_batches
 from keymend.llm.textbytes import mix, prefix_hash, span_hash, text_buffer, text_slices
 from keymend.operators.materialize import materialize
 
@@ -166,7 +167,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
 
     A character of which some bytes were repeated goes as a whole. Null texts stay null.
     """
-    at = docs.columns.index(text_col)
+    names, at = docs.columns, docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,6 +175,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             spans = columns.pop().to_pylist()
             columns[at] = pa.array([
                 t if not s else _keep(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(columns[at].to_pylist(), spans)], pa.string())
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return _with_spans(docs, length, id_col, text_col).mapInArrow(cut, docs.schema)
+    return map_batches(_with_spans(docs, length, id_col, text_col), cut, docs.schema)

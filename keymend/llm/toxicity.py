@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from keymend.llm.batches import map_batches
+
 WINDOW = 96
 #: Length of the byte strings by which toxic text is told from ordinary text in training.
 GRAM = 5
@@ -167,7 +169,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             found = shared.value.scores(batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=names)
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
+    return map_batches(docs, score, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
 
 
 def in_fold(id_col: Column, folds: int, fold: int) -> Column:
