@@ -24,6 +24,8 @@ from keymend.llm.batches import map_batches
 #: A word is at most one space with what follows it, up to a space, a line end or this many characters.
 LONGEST_WORD = 64
 _WORD = re.compile(rf" ?[^ \n]{{1,{LONGEST_WORD}}}|[ \n]")
+#: Rare words whose pieces a task remembers, for bounded memory.
+HELD_WORDS = 300_000
 #: Cost of a character without a piece, above that of any way through known pieces.
 UNKNOWN = 10_000_000
 _BEST = "array<struct<cost:bigint,start:int,ids:array<int>>>"
@@ -136,10 +138,12 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     at, names = docs.columns.index(text_col), [*docs.columns, ids_col]
 
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known = shared.value
+        (vocabulary, known), rare = shared.value, {}
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                part, rows, rare = batch.slice(first, 500), [], {}
+                part, rows = batch.slice(first, 500), []
+                if len(rare) > HELD_WORDS:
+                    rare.clear()
                 for text in part.column(at).to_pylist():
                     ids: list[int] = []
                     for word in _WORD.findall(" " + text) if text else ():
