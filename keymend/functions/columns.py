@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -62,3 +62,8 @@ def lookup_guard(n_matches: ColumnOrName, probe: ColumnOrName, message: str) ->
         (_col(n_matches) > 1) & _col(probe).isNotNull(),
         F.raise_error(F.lit(message)),
     ).otherwise(F.lit(True))
+
+
+def own_columns(df: DataFrame) -> list[Column]:
+    """All columns of a table by name, whatever characters the names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in df.columns]

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.columns import lookup_guard
+from keymend.functions.columns import lookup_guard, own_columns
 from keymend.operators.nulls import not_in
 
 
@@ -53,7 +53,7 @@ def find_colliding(
     )
     cond = [F.col(mapped) == F.col(f"{p}key")] + [F.col(c) == F.col(f"{p}r_{c}") for c in rest]
     cond.append(lookup_guard(f"{p}n", id_col, f"ambiguous original for a remapped {col}"))
-    return cand.join(lookup, reduce(lambda a, b: a & b, cond), "inner").select(*cand.columns, holder)
+    return cand.join(lookup, reduce(lambda a, b: a & b, cond), "inner").select(*own_columns(cand), holder)
 
 
 def find_movable(

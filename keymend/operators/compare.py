@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.columns import as_text, row_key
+from keymend.functions.columns import as_text, own_columns, row_key
 
 
 def change_counts(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
@@ -19,15 +19,15 @@ def change_counts(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
     sides are tagged, unioned and grouped by every column, so the comparison is a single
     shuffle with map-side combining of repeated rows, and no join.
     """
-    cols = before.columns
+    cols = own_columns(before)
     tagged = before.select(*cols, F.lit(1).alias("__b"), F.lit(0).alias("__a")).unionByName(
         after.select(*cols, F.lit(0).alias("__b"), F.lit(1).alias("__a"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("__b").alias("nb"), F.sum("__a").alias("na"))
+    per_row = tagged.groupBy(*cols).agg(F.sum("__b").alias("__nb"), F.sum("__a").alias("__na"))
     totals = per_row.agg(
-        F.sum("nb").alias("rb"),
-        F.sum("na").alias("ra"),
-        F.sum(F.least("nb", "na")).alias("common"),
+        F.sum("__nb").alias("rb"),
+        F.sum("__na").alias("ra"),
+        F.sum(F.least("__nb", "__na")).alias("common"),
     )
     rb = F.coalesce(F.col("rb"), F.lit(0)).cast("bigint")
     ra = F.coalesce(F.col("ra"), F.lit(0)).cast("bigint")
@@ -72,13 +72,13 @@ def change_log(
     ``change`` ('delete' or 'update'), ``column_name``, ``old_value``, ``new_value``.
     """
     key_cols = list(key_cols)
-    value_cols = [c for c in before.columns if c not in key_cols]
+    values = [(c, col) for c, col in zip(before.columns, own_columns(before)) if c not in key_cols]
     b = before.distinct().select(
-        *key_cols, *[F.col(c).alias(f"__o_{c}") for c in value_cols], F.lit(True).alias("__in_b")
+        *key_cols, *[col.alias(f"__o_{i}") for i, (_, col) in enumerate(values)], F.lit(True).alias("__in_b")
     )
     a = after.distinct().select(
         *[F.col(c).alias(f"__k_{c}") for c in key_cols],
-        *[F.col(c).alias(f"__n_{c}") for c in value_cols],
+        *[col.alias(f"__n_{i}") for i, (_, col) in enumerate(values)],
         F.lit(True).alias("__in_a"),
     )
     cond = reduce(lambda x, y: x & y, [F.col(c) == F.col(f"__k_{c}") for c in key_cols])
@@ -91,17 +91,17 @@ def change_log(
         F.lit(None).cast("string").alias("old_value"),
         F.lit(None).cast("string").alias("new_value"),
     )
-    if not value_cols:
+    if not values:
         return deletes
     cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                as_text(F.col(f"__o_{c}")).alias("old_value"),
-                as_text(F.col(f"__n_{c}")).alias("new_value"),
-                (~F.col(f"__o_{c}").eqNullSafe(F.col(f"__n_{c}"))).alias("changed"),
+                as_text(F.col(f"__o_{i}")).alias("old_value"),
+                as_text(F.col(f"__n_{i}")).alias("new_value"),
+                (~F.col(f"__o_{i}").eqNullSafe(F.col(f"__n_{i}"))).alias("changed"),
             )
-            for c in value_cols
+            for i, (c, _) in enumerate(values)
         ]
     )
     updates = (

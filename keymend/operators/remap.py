@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.functions.columns import own_columns
 from keymend.operators.materialize import materialize
 from keymend.operators.nulls import not_in, present_patterns
 from keymend.operators.sizing import broadcast_if_small
@@ -110,7 +111,7 @@ def normalize_column(
     # Only rows that ``fn`` would change need the NOT IN test; the rest pass through.
     candidates = not_in(df.where(differs), exclude, [on], [exclude_col or on], flag=flag)
     changed = candidates.withColumn(col, F.when(F.col(flag), new).otherwise(F.col(col))).drop(flag)
-    return changed.select(*df.columns).unionByName(df.where(~differs))
+    return changed.select(*own_columns(df)).unionByName(df.where(~differs))
 
 
 def lookup_columns(
@@ -176,5 +177,5 @@ def remap_key_part(
     )
     change = cand & F.col(flag)
     return tested.withColumn(part, F.when(change, F.col(new)).otherwise(F.col(part))).select(
-        *df.columns
+        *own_columns(df)
     )

@@ -109,9 +109,9 @@ def ambiguous_originals(plan: RepairPlan) -> DataFrame:
         apps.select(F.col("id").alias("row_id"), "app_name_id")
         .join(pairs, F.col("app_name_id") == F.col("after_id"), "inner")
         .join(per_name, F.col("before_id") == F.col("__name"), "inner")
+        .where(F.col("__n") >= 2)
         .groupBy("row_id")
-        .agg(F.sum("__n").cast("bigint").alias("n_candidates"))
-        .where(F.col("n_candidates") >= 2)
+        .agg(F.max("__n").cast("bigint").alias("n_candidates"))
         .select(F.lit("audit_app").alias("check_name"), "row_id", "n_candidates")
     )
     return value_rows.unionByName(app_rows)

@@ -73,9 +73,11 @@ def change_log(plan: RepairPlan) -> DataFrame:
 
     Only rows a mapping touches can change or vanish in the updated tables, and every
     copy of a row shares its key, so the log compares just those rows; the tables the
-    repair only deletes from are compared whole.
+    repair only deletes from are compared whole.  A repair that would break a unique key
+    fails here as it does when publishing.
     """
     final = plan.final_tables()
+    check_unique_keys(final)
     touched = touched_rows(plan)
     parts = []
     for n in STORE_TABLES:
@@ -92,33 +94,29 @@ def rerun_summary(tables: dict[str, DataFrame], target: str) -> DataFrame:
     return repair(published, check=True).summary()
 
 
-def repair_to_fixpoint(
-    tables: dict[str, DataFrame], target: str, max_rounds: int = 50
-) -> tuple[str, DataFrame]:
+def repair_to_fixpoint(tables: dict[str, DataFrame], target: str) -> tuple[str, DataFrame]:
     """Repeat the repair on its own output until a round changes and deletes nothing.
 
-    Each round's tables are checkpointed (not published); only the last round's tables
-    are published under ``target``.  Returns the run id and one summary row per round and
-    table (``round`` from 1).  A round that breaks a unique key fails the job before
-    anything is written; more than ``max_rounds`` rounds fail it as well.
+    A round merges the lowest and highest id of each key, so a row stored n times takes n
+    rounds. Tables that a round leaves alone are carried forward as they are; the others are
+    checkpointed, and only the last round's tables are published under ``target``. Returns
+    the run id and one summary row per round and table (``round`` from 1).  A round that
+    breaks a unique key fails the job before anything is published.
     """
     check_store(tables)
     current = tables
     rounds = []
-    for rnd in range(1, max_rounds + 1):
+    while True:
         plan = RepairPlan(current)
         final = plan.final_tables()
-        check_unique_keys(final)
-        final = {n: materialize(df) for n, df in final.items()}
-        summ = materialize(plan_summary(plan, final).withColumn("round", F.lit(rnd)))
+        summ = materialize(plan_summary(plan, final).withColumn("round", F.lit(len(rounds) + 1)))
         rounds.append(summ.select("round", "table_name", "rows_before", "rows_after", "rows_changed", "rows_deleted"))
-        # Seven rows come back to decide whether to stop.
-        still = summ.where((F.col("rows_changed") > 0) | (F.col("rows_deleted") > 0)).limit(1).count()
-        current = final
-        if still == 0:
-            run = publish_snapshot(final, target)
-            return run, _union(rounds)
-    raise RuntimeError(f"repair did not settle within {max_rounds} rounds")
+        # At most seven names come back.
+        changed = [r[0] for r in summ.where("rows_changed > 0 or rows_deleted > 0").select("table_name").collect()]
+        if not changed:
+            return publish_snapshot(current, target), _union(rounds)
+        current = {n: materialize(final[n]) if n in changed else current[n] for n in current}
+        check_unique_keys(current)
 
 
 def resume_repair(tables: dict[str, DataFrame], target: str) -> tuple[str, DataFrame, list[str]]:

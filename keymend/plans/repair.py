@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.functions.columns import own_columns
 from keymend.operators.compare import change_counts, delete_only_counts
 from keymend.operators.duplicates import key_groups
 from keymend.operators.nulls import present_patterns
@@ -283,7 +284,7 @@ def _hits(df: DataFrame, tests: list[tuple[str, DataFrame, Column | None]]) -> D
             on = on & cond
         out = out.join(keys, on, "left").drop(f"__hk{i}")
         flags.append(F.col(mark).isNotNull())
-    return out.where(reduce(lambda a, b: a | b, flags)).select(*df.columns)
+    return out.where(reduce(lambda a, b: a | b, flags)).select(*own_columns(df))
 
 
 def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
