@@ -1,7 +1,7 @@
 """A small property store with hand-traced repair results.
 
-The rows are made up for the tests: two copies of the String class, strings and values
-written before and after the fault, contexts, links, apps and entries pointing at copies.
+The rows are made up for the tests: a class, a string and values stored twice, and contexts,
+links, apps and entries that point at the copies.
 """
 
 from __future__ import annotations
@@ -19,36 +19,35 @@ SCHEMAS = {
 
 
 def small_store_rows() -> dict[str, list[tuple]]:
-    strings = [
-        (37, ".sharedIds", ".sharedids", 1096111251),
-        (918, ".sharedIds", ".sharedIds", 1096111251),
-        (919, "NewOnly", "NewOnly", 919),
-    ] + [(i, f"s{i}", f"s{i}", i) for i in (2, 3, 5, 58, 59, 60, 65, 70)]
+    """Class 31 copies class 4 and string 40 copies string 12; value 20n copies value 10n."""
     return {
         "prop_class": [
-            (1, "java.lang.String", "java.lang.string", 2004016611),
-            (21, "java.lang.String", "java.lang.String", 2004016611),
-            (2, "java.lang.Long", "java.lang.long", 0),
+            (4, "java.lang.String", "java.lang.string", 5001),
+            (6, "java.util.Date", "java.util.date", 5002),
+            (31, "java.lang.String", "java.lang.String", 5001),
+        ],
+        "prop_string_value": [
+            (12, "Blue Folder", "blue folder", 7001),
+            (40, "Blue Folder", "Blue Folder", 7001),
+            (41, "Draft", "Draft", 7002),
+            *[(i, f"text {i}", f"text {i}", i) for i in (13, 14, 15, 16)],
         ],
-        "prop_string_value": strings,
         "prop_value": [
-            (2, 1, 3, 2), (73, 1, 3, 59), (82, 1, 3, 65),
-            (878, 21, 3, 2), (883, 21, 3, 59), (914, 21, 3, 65),
-            (3, 1, 3, 3), (5, 1, 3, 5), (72, 1, 3, 58), (74, 1, 3, 60), (81, 1, 3, 37),
-            (86, 1, 3, 70), (90, 2, 1, 918),
-            (879, 21, 3, 3), (881, 21, 3, 58), (884, 21, 3, 5), (885, 21, 3, 60),
-            (913, 21, 3, 918), (916, 21, 3, 70), (920, 21, 3, 919),
+            (101, 4, 3, 12), (102, 4, 3, 13), (103, 4, 3, 14), (104, 4, 3, 15), (105, 4, 3, 16),
+            (106, 6, 1, 40),  # a date that happens to equal the copied string's id
+            (201, 31, 3, 40), (202, 31, 3, 13), (203, 31, 3, 14), (204, 31, 3, 15),
+            (205, 31, 3, 41),  # a text first written under the copied class
         ],
         "prop_unique_ctx": [
-            (38, 0, 81, 86, 3, 49), (71, 0, 913, 916, 879, 685),
-            (72, 0, 913, 914, 879, 686), (73, 0, 913, 920, 879, 687), (74, 0, 913, 878, 879, None),
-        ],
-        "prop_link": [(1, 913, 878), (2, 2, 920), (3, 90, 914)],
-        "audit_app": [
-            (1, 0, 5, 3, 2), (2, 0, 72, 1, 34), (3, 0, 73, 2, 35), (4, 0, 74, 4, 36),
-            (5, 0, 881, 1, 669), (6, 0, 883, 2, 670), (7, 0, 884, 3, 671), (8, 0, 885, 4, 672),
+            (501, 0, 101, 102, 103, 900),
+            (502, 0, 201, 202, 203, 901),  # copies 501
+            (503, 0, 201, 204, 203, 902),
+            (504, 0, 201, 205, 203, 903),
+            (505, 0, 201, 202, 204, None),
         ],
-        "audit_entry": [(1, 1, 2), (2, 5, 878), (3, 7, 920), (4, 8, None)],
+        "prop_link": [(1, 201, 202), (2, 105, 205), (3, 106, 204)],
+        "audit_app": [(61, 0, 103, 1, 801), (62, 0, 104, 2, 802), (71, 0, 203, 1, 803), (72, 0, 204, 2, 804)],
+        "audit_entry": [(1, 61, 102), (2, 71, 202), (3, 72, 205), (4, 72, None)],
     }
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from keymend.plans.checks import check_references
+from keymend.plans.checks import ambiguous_originals, check_references
+from keymend.plans.jobs import repair_to_fixpoint
 from keymend.plans.repair import RepairFailed, RepairPlan, repair, unique_key_violations
 from tests.fixtures import SCHEMAS, frames, small_store_rows
 
@@ -25,48 +26,47 @@ def store(spark):
 
 def test_class_and_string_duplicates(store):
     plan = RepairPlan(store)
-    assert rows(plan.step("class_duplicates")) == [("java.lang.String", 1, 21)]
-    assert rows(plan.step("string_duplicates")) == [(".sharedIds", 37, 918, 1096111251)]
+    assert rows(plan.step("class_duplicates")) == [("java.lang.String", 4, 31)]
+    assert rows(plan.step("string_duplicates")) == [("Blue Folder", 12, 40, 7001)]
 
 
 def test_value_pairs_and_moves(store):
     plan = RepairPlan(store)
     pairs = rows(plan.step("value_duplicates"), "after_problem_id", "before_problem_id")
-    assert pairs == [(878, 2), (879, 3), (881, 72), (883, 73), (884, 5), (885, 74), (913, 81),
-                     (914, 82), (916, 86)]
-    assert rows(plan.step("value_duplicates").where("after_problem_id = 878")) == [(878, 2, 21, 1, 2)]
-    assert rows(plan.step("value_movable")) == [(920, 21, 1, 919)]
+    assert pairs == [(201, 101), (202, 102), (203, 103), (204, 104)]
+    assert rows(plan.step("value_duplicates").where("after_problem_id = 202")) == [(202, 102, 31, 4, 13)]
+    assert rows(plan.step("value_movable")) == [(205, 31, 4, 41)]
 
 
 def test_context_lookup_and_collisions(store):
     plan = RepairPlan(store)
     look = {r[0]: r for r in rows(plan.step("context_lookup"))}
-    assert look[38] == (38, 81, 86, 3, None, None, None, 49)
-    assert look[71] == (71, 913, 916, 879, 81, 86, 3, 685)
-    assert rows(plan.step("context_collisions")) == [(71, 38, 913, 916, 879, 81, 86, 3, 685)]
+    assert look[501] == (501, 101, 102, 103, None, None, None, 900)
+    assert look[502] == (502, 201, 202, 203, 101, 102, 103, 901)
+    assert rows(plan.step("context_collisions")) == [(502, 501, 201, 202, 203, 101, 102, 103, 901)]
 
 
 def test_app_mapping(store):
     plan = RepairPlan(store)
-    assert rows(plan.step("audit_app_duplicates")) == [(5, 2), (6, 3), (7, 1), (8, 4)]
-    assert rows(plan.step("audit_app_duplicate_count")) == [(4,)]
+    assert rows(plan.step("audit_app_duplicates")) == [(71, 61), (72, 62)]
+    assert rows(plan.step("audit_app_duplicate_count")) == [(2,)]
 
 
 def test_final_tables(store):
     final = repair(store).tables
-    assert rows(final["prop_class"], "id") == [(1,), (2,)]
+    assert rows(final["prop_class"], "id") == [(4,), (6,)]
     strings = dict(rows(final["prop_string_value"], "id", "string_end_lower"))
-    assert len(strings) == 11
-    assert strings[919] == "newonly" and strings[918] == ".sharedIds"
+    assert len(strings) == 7
+    assert strings[41] == "draft" and strings[40] == "Blue Folder"
     values = rows(final["prop_value"])
-    assert len(values) == 11
-    assert (90, 2, 1, 918) in values and (920, 1, 3, 919) in values
+    assert len(values) == 7
+    assert (106, 6, 1, 40) in values and (205, 4, 3, 41) in values
     assert rows(final["prop_unique_ctx"], "id", "value1_prop_id", "value2_prop_id", "value3_prop_id") == [
-        (38, 81, 86, 3), (71, 81, 86, 879), (72, 81, 82, 3), (73, 81, 920, 3), (74, 913, 878, 879),
+        (501, 101, 102, 103), (502, 101, 102, 203), (503, 101, 104, 103), (504, 101, 205, 103), (505, 201, 202, 204),
     ]
-    assert rows(final["prop_link"]) == [(1, 81, 2), (2, 2, 920), (3, 90, 82)]
-    assert rows(final["audit_app"], "id") == [(1,), (2,), (3,), (4,)]
-    assert rows(final["audit_entry"]) == [(1, 1, 2), (2, 2, 2), (3, 1, 920), (4, 4, None)]
+    assert rows(final["prop_link"]) == [(1, 101, 102), (2, 105, 205), (3, 106, 104)]
+    assert rows(final["audit_app"], "id") == [(61,), (62,)]
+    assert rows(final["audit_entry"]) == [(1, 61, 102), (2, 61, 102), (3, 62, 205), (4, 62, None)]
 
 
 def test_checks_on_output(store):
@@ -74,10 +74,10 @@ def test_checks_on_output(store):
     assert unique_key_violations(final["prop_value"], final["prop_unique_ctx"]).count() == 0
     dangling = rows(check_references(final, link_key=["id"]), "row_key", "column_name", "missing_id")
     assert dangling == [
-        ("71", "value3_prop_id", 879),
-        ("74", "value1_prop_id", 913),
-        ("74", "value2_prop_id", 878),
-        ("74", "value3_prop_id", 879),
+        ("502", "value3_prop_id", 203),
+        ("505", "value1_prop_id", 201),
+        ("505", "value2_prop_id", 202),
+        ("505", "value3_prop_id", 204),
     ]
 
 
@@ -89,32 +89,32 @@ def with_rows(spark, **extra):
 
 
 def test_middle_copy_survives(spark):
-    plan = RepairPlan(with_rows(spark, prop_class=[(11, "java.lang.String", "java.lang.String", 2004016611)]))
-    assert rows(plan.step("class_duplicates")) == [("java.lang.String", 1, 21)]
-    assert (11,) in rows(plan.step("class_delete"), "id")
+    plan = RepairPlan(with_rows(spark, prop_class=[(19, "java.lang.String", "java.lang.String", 5001)]))
+    assert rows(plan.step("class_duplicates")) == [("java.lang.String", 4, 31)]
+    assert (19,) in rows(plan.step("class_delete"), "id")
 
 
 def test_partly_mapped_context_breaks_key(spark):
-    store = with_rows(spark, prop_unique_ctx=[(75, 0, 81, 920, 3, 688)])
+    store = with_rows(spark, prop_unique_ctx=[(506, 0, 101, 205, 103, 904)])
     with pytest.raises(RepairFailed):
         repair(store)
 
 
 def test_shared_prop1_gives_same_slots(spark):
     data = small_store_rows()
-    data["prop_unique_ctx"] = [r if r[0] != 73 else (73, 0, 913, 920, 879, 686) for r in data["prop_unique_ctx"]]
+    data["prop_unique_ctx"] = [r if r[0] != 504 else (504, 0, 201, 205, 203, 902) for r in data["prop_unique_ctx"]]
     final = repair(frames(spark, data)).tables
     assert rows(final["prop_unique_ctx"], "id", "value1_prop_id", "value2_prop_id", "value3_prop_id") == [
-        (38, 81, 86, 3), (71, 81, 86, 879), (72, 81, 82, 3), (73, 81, 920, 3), (74, 913, 878, 879),
+        (501, 101, 102, 103), (502, 101, 102, 203), (503, 101, 104, 103), (504, 101, 205, 103), (505, 201, 202, 204),
     ]
 
 
 def test_copied_app_without_original(spark):
-    store = with_rows(spark, audit_app=[(9, 0, 914, 1, 673)], audit_entry=[(5, 9, 2)])
+    store = with_rows(spark, audit_app=[(73, 0, 202, 1, 805)], audit_entry=[(5, 73, 102)])
     result = repair(store)
-    assert (9, None) in rows(result.plan.step("audit_app_duplicates"))
-    assert (5, None, 2) in rows(result.tables["audit_entry"])
-    assert (9,) not in rows(result.tables["audit_app"], "id")
+    assert (73, None) in rows(result.plan.step("audit_app_duplicates"))
+    assert (5, None, 102) in rows(result.tables["audit_entry"])
+    assert (73,) not in rows(result.tables["audit_app"], "id")
 
 
 def test_null_text_duplicates_stop_lowercasing(spark):
@@ -126,36 +126,36 @@ def test_null_text_duplicates_stop_lowercasing(spark):
 
 
 def test_null_number_is_neither_merged_nor_moved(spark):
-    store = with_rows(spark, prop_value=[(921, 21, 3, None)])
+    store = with_rows(spark, prop_value=[(921, 31, 3, None)])
     result = repair(store)
     assert 921 not in [r[0] for r in rows(result.plan.step("value_duplicates"), "after_problem_id")]
     assert 921 not in [r[0] for r in rows(result.plan.step("value_movable"), "after_problem_id")]
-    assert (921, 21, 3, None) in rows(result.tables["prop_value"])
+    assert (921, 31, 3, None) in rows(result.tables["prop_value"])
     dangling = rows(check_references(result.tables, link_key=["id"]), "row_key", "column_name")
     assert ("921", "actual_type_id") in dangling
 
 
 def test_null_slot_blocks_remap(spark):
-    result = repair(with_rows(spark, prop_unique_ctx=[(76, 0, 913, None, 3, 689)]))
-    assert (76, 913, None, 3) in rows(
+    result = repair(with_rows(spark, prop_unique_ctx=[(507, 0, 201, None, 103, 905)]))
+    assert (507, 201, None, 103) in rows(
         result.tables["prop_unique_ctx"], "id", "value1_prop_id", "value2_prop_id", "value3_prop_id"
     )
 
 
 def test_null_class_names_never_pair(spark):
     plan = RepairPlan(with_rows(spark, prop_class=[(30, None, None, 5), (31, None, None, 5)]))
-    assert rows(plan.step("class_duplicates")) == [("java.lang.String", 1, 21)]
+    assert rows(plan.step("class_duplicates")) == [("java.lang.String", 4, 31)]
 
 
 def test_two_originals_fail(spark):
-    plan = RepairPlan(with_rows(spark, prop_value=[(4, 1, 3, 2)]))
+    plan = RepairPlan(with_rows(spark, prop_value=[(107, 4, 3, 13)]))
     with pytest.raises(Exception, match="ambiguous original"):
         plan.step("value_duplicates").collect()
 
 
 def test_case_differs_is_no_duplicate(spark):
-    plan = RepairPlan(with_rows(spark, prop_string_value=[(932, "newonly", "newonly", 919)]))
-    assert rows(plan.step("string_duplicates")) == [(".sharedIds", 37, 918, 1096111251)]
+    plan = RepairPlan(with_rows(spark, prop_string_value=[(932, "draft", "draft", 7002)]))
+    assert rows(plan.step("string_duplicates")) == [("Blue Folder", 12, 40, 7001)]
 
 
 def test_second_run_changes_nothing(spark):
@@ -175,10 +175,12 @@ def test_empty_store(spark):
 
 def test_extra_columns_pass_through(spark):
     store = {
-        name: df.withColumn("seen_at", F.to_timestamp(F.lit("2024-05-01 10:00:00")))
+        name: df.withColumns({"seen_at": F.to_timestamp(F.lit("2024-05-01 10:00:00")), "src.file": F.lit("x"), "nb": F.lit(1)})
         for name, df in frames(spark, small_store_rows()).items()
     }
-    final = repair(store).tables
+    result = repair(store)
+    final = result.tables
+    assert result.summary().count() == len(store)
     for name, df in final.items():
         assert df.columns == store[name].columns
         assert df.where(F.col("seen_at") != F.to_timestamp(F.lit("2024-05-01 10:00:00"))).count() == 0
@@ -188,7 +190,7 @@ def test_failed_repair_publishes_nothing(spark, scratch):
     from keymend.plans.repair import repair_store
     from keymend.sources.snapshot import latest_snapshot
 
-    store = with_rows(spark, prop_unique_ctx=[(75, 0, 81, 920, 3, 688)])
+    store = with_rows(spark, prop_unique_ctx=[(506, 0, 101, 205, 103, 904)])
     with pytest.raises(RepairFailed):
         repair_store(store, f"{scratch}/out")
     assert latest_snapshot(spark, f"{scratch}/out") is None
@@ -237,3 +239,17 @@ def test_null_text_against_no_duplicates_follows_sql(spark):
     plan = RepairPlan({**frames(spark, small_store_rows()), "prop_string_value": strings})
     assert rows(plan.step("string_duplicates")) == []
     assert rows(plan.step("string_lowercase")) == [(1, None, "abc", 7), (2, "x", "x", 8)]
+
+
+def test_ambiguous_apps_are_counted_per_original(spark):
+    """Two originals with one app each are no ambiguous app; two apps of one original are."""
+    store = with_rows(spark, prop_value=[(107, 4, 3, 14)], audit_app=[(63, 0, 107, 1, 806), (64, 0, 104, 1, 807)])
+    found = rows(ambiguous_originals(RepairPlan(store)))
+    assert found == [("audit_app", 72, 2), ("value", 203, 2)]
+
+
+def test_fixpoint_takes_a_round_for_each_copy(spark, scratch):
+    copies = [(i, "org.example.Tag", "org.example.tag", 5003) for i in range(301, 306)]
+    _, summary = repair_to_fixpoint(with_rows(spark, prop_class=copies), f"{scratch}/out")
+    classes = rows(summary.where("table_name = 'prop_class'"), "round", "rows_before", "rows_deleted")
+    assert classes == [(1, 8, 2), (2, 6, 1), (3, 5, 1), (4, 4, 1), (5, 3, 0)]
