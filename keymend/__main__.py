@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m keymend <command> ...`` or ``python -m keymend ...``.
+"""Command line: ``python -m keymend <command> ...``.
 
 Commands:
 
