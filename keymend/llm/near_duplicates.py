@@ -88,17 +88,12 @@ def _describe(width: int) -> Callable:
 
 def _sketch(width: int, percent: int) -> Callable:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()  # a task hands on each distinct set once
         for batch in batches:
-            keys, ids = [], []
-            for at, hashes in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width)):
-                mark = (len(hashes), int(mix(hashes).sum()))
-                if len(hashes) and mark not in seen:
-                    seen.add(mark)
-                    keys.append(sketch_keys(hashes, percent))
-                    ids.append(np.full(len(keys[-1]), at, np.int64))
-            if keys:
-                keys, ids = np.concatenate(keys).view(np.int64), np.concatenate(ids)
+            found = [(at, sketch_keys(hashes, percent)) for at, hashes in zip(
+                batch.column(0).to_pylist(), shingle_sets(batch.column(1), width)) if len(hashes)]
+            if found:
+                keys = np.concatenate([k for _, k in found]).view(np.int64)
+                ids = np.repeat(np.array([at for at, _ in found], np.int64), [len(k) for _, k in found])
                 for a in range(0, len(keys), 1 << 16):
                     yield pa.RecordBatch.from_arrays([pa.array(keys[a:a + (1 << 16)]), pa.array(ids[a:a + (1 << 16)])], names=["key", "id"])
 
@@ -117,21 +112,20 @@ def _verify(width: int, percent: int) -> Callable:
     return verify
 
 
-def _links(candidates: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the texts that share a key, enough of them to connect what is similar.
 
-    In each key's group the text that shares most keys with others comes first: usually the
-    one that the others were copied from. Comparing it with the whole group joins most of the
-    group into one component. Where several remain, texts of different components are compared
-    too. Only pairs whose short sketches allow the similarity are made and verified.
+    `members` has a row (key, id, size) for each text of a key's group. In each group the text
+    that shares most keys with others is the head: usually the one that the others were copied
+    from. Comparing it with the whole group joins most of the group into one component. Where
+    several remain, texts of different components are compared too. Only pairs whose short
+    sketches allow the similarity are verified.
     """
-    sizes = candidates.groupBy("key").agg(F.count("id").alias("size"))
-    known = candidates.join(sizes, "key").groupBy("id").agg(F.sum("size").alias("known"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("known"), "id"))
-    members = materialize(candidates.join(known, "id").withColumn("place", place).drop("known"))
-    texts = texts.join(broadcast_if_small(materialize(members.select("id").distinct())), "id", "left_semi")
+    known = broadcast_if_small(materialize(members.groupBy("id").agg(F.sum("size").alias("known"))))
+    head = F.max_by("id", F.struct("known", -F.col("id"))).over(Window.partitionBy("key"))
+    texts = texts.join(known, "id", "left_semi")
+    members = materialize(members.join(known, "id").select("key", "id", head.alias("head")))
     pair = [F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")]
-    alike = (F.col("x.key") == F.col("y.key")) & _may_link(percent)
 
     def verified(pairs: DataFrame) -> DataFrame:
         return materialize(
@@ -139,14 +133,16 @@ def _links(candidates: DataFrame, texts: DataFrame, width: int, percent: int) ->
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_verify(width, percent), "a long, b long, linked boolean"))
 
-    first = members.where("place = 1").alias("x").join(members.where("place > 1").alias("y"), alike).select(*pair).distinct()
-    first = verified(first)
+    to_head = members.where("id != head").select("head", "id").distinct()
+    first = verified(
+        to_head.join(sketches.alias("x"), F.col("head") == F.col("x.id")).join(sketches.alias("y"), to_head["id"] == F.col("y.id"))
+        .where(_may_link(percent)).select(*pair).distinct())
     part = materialize(components(first.where("linked")))
-    members = members.join(part, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    members = members.join(part, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = materialize(members.join(split.select("key"), "key"))
-    apart = (F.col("x.place") < F.col("y.place")) & (F.col("x.component") != F.col("y.component"))
-    rest = members.alias("x").join(members.alias("y"), alike & apart).select(*pair).distinct()
+    members = materialize(members.join(split.select("key"), "key").join(sketches, "id"))
+    apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+    rest = members.alias("x").join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & _may_link(percent)).select(*pair).distinct()
     rest = verified(rest.join(first, ["a", "b"], "left_anti"))
     return first.unionByName(rest).where("linked").select("a", "b")
 
@@ -168,15 +164,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     classes = sets.where("n_shingles > 0").groupBy(same).agg(F.min("id").alias("rep"))
     classes = materialize(sets.join(classes, same, "left").select("id", "n_shingles", F.coalesce("rep", "id").alias("rep"), *_SHORT))
 
-    keys = texts.mapInArrow(_sketch(width, percent), "key long, id long")
+    texts = texts.join(broadcast_if_small(classes.where("id != rep").select("id")), "id", "left_anti")
     group = Window.partitionBy("key")
-    shared = materialize(
-        keys.select("key", "id", F.min("id").over(group).alias("low"), F.max("id").over(group).alias("high"))
-        .where("low < high").select("key", "id"))
-    shared = shared.join(classes.select("id", "rep"), "id").select("key", F.col("rep").alias("id")).distinct()
-    alone = shared.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    candidates = shared.join(alone, "key").join(classes.where("id = rep").select("id", "n_shingles", *_SHORT), "id")
-    links = _links(materialize(candidates), texts, width, percent)
+    members = materialize(
+        texts.mapInArrow(_sketch(width, percent), "key long, id long")
+        .select("key", "id", *[f("id").over(group).alias(name) for f, name in ((F.min, "low"), (F.max, "high"), (F.count, "size"))])
+        .where("low < high").select("key", "id", "size"))
+    links = _links(members, classes.where("id = rep").select("id", "n_shingles", *_SHORT).distinct(), texts, width, percent)
     found = components(links)
     return classes.join(found, F.col("rep") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
 
