@@ -12,7 +12,9 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
@@ -39,6 +41,11 @@ class Vocabulary:
     byte_ids: list[int]
     longest: int
     texts: dict[int, bytes] = field(default_factory=dict)
+    #: The pieces and, without a value, all they begin with.
+    parts: dict[str, tuple[int, int] | None] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.parts = dict.fromkeys(p[:n] for p in self.pieces for n in range(1, len(p))) | self.pieces
 
     @classmethod
     def load(cls, model_file: str) -> Vocabulary:
@@ -59,24 +66,50 @@ class Vocabulary:
 
     def encode_word(self, word: str) -> list[int]:
         """The cheapest way through the word's lattice; of equal ones that with longer last pieces."""
-        best: list[tuple[int, int, list[int]]] = [(0, 0, [])]
-        for end in range(1, len(word) + 1):
-            ways = []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.pieces.get(word[start:end])
+        costs, ways = [0] + [math.inf] * len(word), [None] * len(word)
+        for start in range(len(word)):
+            if word[start] not in self.pieces:
+                costs[start + 1] = min(costs[start + 1], costs[start] + UNKNOWN)
+            for end in range(start + 1, len(word) + 1):
+                piece = self.parts.get(word[start:end], False)
                 if piece:
-                    ways.append((best[start][0] + piece[1], start, [piece[0]]))
-                elif start == end - 1:
-                    ways.append((best[start][0] + UNKNOWN, start, [self.byte_ids[b] for b in word[start].encode()]))
-            cost, start, ids = min(ways)
-            best.append((cost, start, best[start][2] + ids))
-        return best[-1][2]
+                    if costs[start] + piece[1] < costs[end]:
+                        costs[end], ways[end - 1] = costs[start] + piece[1], (start, piece[0])
+                elif piece is False:
+                    break  # no piece begins like this
+        ids, end = [], len(word)
+        while end:
+            if ways[end - 1]:
+                end, piece_id = ways[end - 1]
+                ids.append(piece_id)
+            else:
+                end -= 1
+                ids += [self.byte_ids[b] for b in reversed(word[end].encode())]
+        return ids[::-1]
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
         return b"".join(self.texts[i] for i in ids).decode(errors="replace")[1:]
 
 
+class _Encoded(dict):
+    """Pieces of words; a word that is missing is encoded when it is asked for."""
+
+    def __init__(self, vocabulary: Vocabulary, known: dict[str, list[int]]):
+        super().__init__(known)
+        self.vocabulary, self.known = vocabulary, known
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self[word] = self.vocabulary.encode_word(word)
+        return ids
+
+    def trim(self) -> None:
+        """Forget rare words when there are too many."""
+        if len(self) > len(self.known) + HELD_WORDS:
+            self.clear()
+            self.update(self.known)
+
+
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(word, ids) for distinct words, through one lattice of all words.
 
@@ -138,20 +171,14 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     at, names = docs.columns.index(text_col), [*docs.columns, ids_col]
 
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (vocabulary, known), rare = shared.value, {}
+        encoded = _Encoded(*shared.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(first, 500), []
-                if len(rare) > HELD_WORDS:
-                    rare.clear()
-                for text in part.column(at).to_pylist():
-                    ids: list[int] = []
-                    for word in _WORD.findall(" " + text) if text else ():
-                        found = known.get(word) or rare.get(word)
-                        if found is None:
-                            found = rare[word] = vocabulary.encode_word(word)
-                        ids += found
-                    rows.append(ids)
+                part = batch.slice(first, 500)
+                encoded.trim()
+                rows = [
+                    np.fromiter(chain.from_iterable(map(encoded.__getitem__, _WORD.findall(" " + text))), np.int32) if text else []
+                    for text in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, pa.list_(pa.int32()))], names=names)
 
     return map_batches(docs, encode_batch, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
