@@ -37,9 +37,13 @@ def row_key(*cols: ColumnOrName) -> Column:
 
 def utc_month(ts: ColumnOrName) -> Column:
     """First day of the UTC calendar month of a timestamp, whatever the session time zone."""
+    return F.trunc(utc_day(ts), "month")
+
+
+def utc_day(ts: ColumnOrName) -> Column:
+    """UTC calendar day of a timestamp, whatever the session time zone."""
     micros_per_day = 86_400_000_000
-    day = F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int")
-    return F.trunc(F.date_from_unix_date(day), "month")
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(micros_per_day)).cast("int"))
 
 
 def null_pattern(cols: Sequence[ColumnOrName]) -> Column:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keymend.plans import checks, jobs, reports
+from keymend.plans import checks, jobs, reports, review
 from keymend.plans.repair import RepairPlan, RepairResult, repair
 from keymend.plans.repair import repair_store as repair_store_job
-from keymend.sources.snapshot import checkpoint_dir
+from keymend.sources.snapshot import checkpoint_dir, new_run_id
 from keymend.sources.store import load_report, read_store
 
 
@@ -100,6 +100,13 @@ def repair_change_log(spark: SparkSession, source: str) -> DataFrame:
     return jobs.change_log(plan_for(spark, source))
 
 
+def repair_change_set(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Write the repair as typed updates and deletes, ready to load into the database."""
+    path = f"{target or scratch(spark, 'change_sets')}/{new_run_id()}"
+    review.change_set(plan_for(spark, source)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def store_load_check(spark: SparkSession, source: str) -> DataFrame:
     """Per table: rows, and required columns that are missing or mistyped."""
     return load_report(read_store(spark, source))
@@ -190,3 +197,28 @@ def value_copy_classification(spark: SparkSession, source: str) -> DataFrame:
         plan.step("value_duplicates"),
         plan.step("value_movable"),
     )
+
+
+# --- planning a repair ------------------------------------------------------------------
+
+def reference_fanout(spark: SparkSession, source: str) -> DataFrame:
+    """How many contexts, links, apps and audit entries point at each value."""
+    return review.reference_fanout(read_store(spark, source, ("prop_unique_ctx", "prop_link", "audit_app", "audit_entry")))
+
+
+def copy_generations(spark: SparkSession, source: str) -> DataFrame:
+    """Class names and strings stored three or more times, with the round that merges each row."""
+    return review.copy_generations(**read_store(spark, source, ("prop_class", "prop_string_value")))
+
+
+def fault_timeline(spark: SparkSession, source: str) -> DataFrame:
+    """Per day, audit entries that refer to copies and copies seen for the first time."""
+    plan = plan_for(spark, source)
+    return review.fault_timeline(plan.tables["audit_entry"], plan.step("value_duplicates"), plan.step("audit_app_duplicates"))
+
+
+def colliding_context_entries(spark: SparkSession, source: str) -> DataFrame:
+    """Saved entries that the repair cuts off because their context collides with an original."""
+    plan = plan_for(spark, source)
+    return review.colliding_context_entries(
+        plan.tables["prop_unique_ctx"], plan.step("context_collisions"), plan.step("link_value_remap"))
