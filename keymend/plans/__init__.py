@@ -6,6 +6,7 @@
 * ``jobs`` - whole-store jobs: mappings for review, change log, rerun, fixpoint, resume.
 * ``checks`` - checks before and after the repair.
 * ``reports`` - reports over the repaired store.
+* ``review`` - what is hot, when the fault struck, and the change set for the database.
 * ``queries`` - every query as ``fn(spark, source) -> DataFrame``.
 * ``reference_sql`` - the same queries stated in plain SQL, for tests against DuckDB.
 """

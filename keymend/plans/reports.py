@@ -68,18 +68,14 @@ def audit_app_history(final: dict[str, DataFrame], string_class: str = steps.STR
     names = _resolver(final, string_class)(apps, "app_name_id").select(
         "app_name_id", F.col("text").alias("app_name")
     )
-    named = apps.join(broadcast_if_small(names), "app_name_id", "left")
-    per_app = named.join(stats, "audit_app_id", "left").select(
+    named = apps.join(broadcast_if_small(names), "app_name_id", "left").withColumn("__listed", F.lit(True))
+    return named.join(stats, "audit_app_id", "full").where("__listed or audit_app_id is null").select(
         "audit_app_id",
         "app_name",
         F.coalesce(F.col("n_entries"), F.lit(0)).cast("bigint").alias("n_entries"),
         "first_time",
         "last_time",
     )
-    no_app = stats.where(F.col("audit_app_id").isNull()).select(
-        "audit_app_id", F.lit(None).cast("string").alias("app_name"), "n_entries", "first_time", "last_time"
-    )
-    return per_app.unionByName(no_app)
 
 
 def audit_app_monthly_entries(final: dict[str, DataFrame]) -> DataFrame:
