@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|head|title|noscript|template|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|noscript|template|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
@@ -21,7 +21,8 @@ _SPACE = re.compile(r"\s+")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr input".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that enclose no text. The head is one, as its parts with text are skipped and its end may be left out.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Tags that a following block of the same or another kind ends by itself.
 _ENDED_BY_NEXT = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SAME = frozenset("li dt dd tr td th option".split())
@@ -45,7 +46,7 @@ def _level(tag: str, attributes: str) -> tuple[str, ...]:
 def text_blocks(page: str | None) -> list[Block]:
     """The page's blocks of visible text in order; a null or empty page has none.
 
-    Comments, scripts, styles and the head aren't text. Character references are decoded
+    Comments, scripts, styles and the title aren't text. Text or a text's tag ends the head, closed or not. Character references are decoded
     and white space becomes single spaces. Tags may be left open, and the page may end anywhere.
     """
     blocks, path, text, links, depth, at = [], [], [], 0, 0, 0

@@ -238,7 +238,9 @@ def test_articles_without_their_surroundings(spark):
     of   the text, with several words.<p>Second one &eacute; is here too, and it goes on.</article>
     <div id="comments"><p>Great text, thanks!</p></div><footer>&copy; all rights reserved</footer>"""
     expected = "A & B\n\nFirst long sentence of the text, with several words.\n\nSecond one é is here too, and it goes on."
-    pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p"), (5, page[:-40])], "page_id long, html string")
+    pages = spark.createDataFrame(
+        [(1, page), (2, None), (3, ""), (4, "<p"), (5, page[:-40]), (6, page.replace("</head>", "")), (7, page.replace("</head><body>", ""))],
+        "page_id long, html string")
     found = {r["page_id"]: (r["text"], r["n_chars"]) for r in block_labels.extract_articles(pages).collect()}
-    assert found[1] == found[5] == (expected, len(expected))
+    assert found[1] == found[5] == found[6] == found[7] == (expected, len(expected))
     assert found[2] == found[3] == ("", 0)
