@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from keymend.llm.batches import map_batches
 
@@ -184,6 +184,17 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     return map_batches(docs, encode_batch, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 
 
-def decoder(model_file: str) -> Callable[[list[int]], str]:
-    """A function from piece ids to their text."""
-    return Vocabulary.load(model_file).decode
+def decode(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
+    """Add the text that each row's piece ids stand for; null ids give null."""
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
+    at, names = docs.columns.index(ids_col), [*docs.columns, text_col]
+
+    def decode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                texts = [None if ids is None else vocabulary.decode(ids) for ids in part.column(at).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
+
+    return map_batches(docs, decode_batch, StructType([*docs.schema.fields, StructField(text_col, StringType())]))

@@ -13,7 +13,7 @@ from keymend.llm.fingerprints import fingerprint_edits
 from keymend.llm.mixing import mixed_texts
 from keymend.llm.near_duplicates import near_duplicates
 from keymend.llm.neighbours import nearest_neighbours
-from keymend.llm.pieces import encode
+from keymend.llm.pieces import decode, encode
 from keymend.llm.repeats import count_repeats
 from keymend.llm.toxicity import in_fold, score_toxicity, train_on
 from keymend.llm.url_rules import judge_urls
@@ -75,10 +75,15 @@ def count_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document, with the model in the folder TOKENIZER_DIR."""
+    """The SentencePiece ids of every document, and whether they decode to its exact text.
+
+    The model is in the folder TOKENIZER_DIR. A null text counts as empty.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode(docs, model_file).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+    decoded = decode(encode(docs, model_file), model_file)
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.sha2("decoded", 256).alias("decoded_sha256"), exact.alias("exact"))
 
 
 def score_document_language(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,6 +188,11 @@ def test_pieces_decode_to_the_text(docs, rows, none):
     vocabulary = pieces.Vocabulary.load(model)
     for i, text, *_ in rows:
         assert vocabulary.decode(found[i]) == (text or "")
+    decoded = pieces.decode(pieces.encode(docs, model, frequent=50), model)
+    assert decoded.columns == [*docs.columns, "piece_ids", "decoded"]
+    assert {r["doc_id"]: r["decoded"] for r in decoded.collect()} == {i: text or "" for i, text, *_ in rows}
+    odd = docs.sparkSession.createDataFrame([(1, None), (2, [])], "id long, piece_ids array<int>")
+    assert {r["id"]: r["decoded"] for r in pieces.decode(odd, model).collect()} == {1: None, 2: ""}
     spark = docs.sparkSession
     some = sorted({w for _, t, *_ in rows for w in pieces._WORD.findall(f" {t or ''}")})[:400] + [" ▁漢a", "\n", " "]
     table = pieces.encode_words(spark.createDataFrame([(w,) for w in set(some)], "word string"), vocabulary)
