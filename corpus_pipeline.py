@@ -33,8 +33,11 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out passages of 400 bytes or more that occur more than once."""
-    cut = remove_repeats(docs, length=400)
+    """Take out passages of over 50 words that occur more than once.
+
+    Strings of 400 bytes go too, for scripts that put no spaces between words.
+    """
+    cut = remove_repeats(docs, length=400, n_words=51)
     return cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

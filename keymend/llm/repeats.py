@@ -5,6 +5,8 @@ sampled by content, so that equal strings are sampled at the same places, as a d
 does for suffixes. Sampled positions are named by what follows them and grouped by name;
 the windows between samples are decided from their sample's group, and only where copies
 begin or end are windows compared one by one.
+
+Windows of a number of words are found in the same way, with words in place of bytes.
 """
 
 from __future__ import annotations
@@ -18,33 +20,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymend.llm.batches import map_batches
-from keymend.llm.textbytes import mix, prefix_hash, span_hash, text_buffer, text_slices
+from keymend.llm.textbytes import mix, prefix_hash, span_hash, text_buffer, text_slices, words
 from keymend.operators.materialize import materialize
 
 #: A window's sample is the smallest of this many strings of GRAM bytes at its start.
 REACH, GRAM = 128, 16
+#: The same for windows of words.
+WORD_REACH, WORD_GRAM = 32, 4
 _PIECE = 1 << 19
 _BYTES = np.random.default_rng(21).integers(1, 2**63, 256, dtype=np.uint64)
 _PLACE = np.uint64((1 << 20) - 1)
 
 
+def _units(column: pa.Array, in_words: bool) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The texts' bytes or hashed words, the offsets between texts, and the first text's place."""
+    data, bounds = text_buffer(column)
+    if not in_words:
+        yield data, bounds, 0
+        return
+    for first, end in text_slices(bounds):
+        hashes, starts, _ = words(data, bounds[first:end + 1])
+        yield hashes, np.searchsorted(starts, bounds[first:end + 1]), first
+
+
+def _running(units: np.ndarray) -> np.ndarray:
+    return prefix_hash(units, _BYTES) if units.dtype == np.uint8 else prefix_hash(np.arange(len(units)), units)
+
+
 def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of window starts that share a sample, as (text, first, last, name, content).
 
+    `data` holds bytes or 64-bit hashes of words, and `length` counts them.
+
     `name` is hashed from the bytes after the sample that all its windows hold, so equal
     windows are in runs of the same name. Runs of equal `content` are copies as a whole.
     """
+    reach, gram = (REACH, GRAM) if data.dtype == np.uint8 else (WORD_REACH, WORD_GRAM)
     for first, end in text_slices(bounds, _PIECE):
         for at in range(int(bounds[first]), int(bounds[end]), _PIECE):
             piece = data[at:min(int(bounds[end]), at + _PIECE + length - 1)]
             n = len(piece) - length + 1
             if n <= 0:
                 continue
-            running = prefix_hash(piece, _BYTES)
-            place = np.arange(n + REACH - 1)
-            least = span_hash(running, place, place + GRAM) & ~_PLACE | place.astype(np.uint64)
+            running = _running(piece)
+            place = np.arange(n + reach - 1)
+            least = span_hash(running, place, place + gram) & ~_PLACE | place.astype(np.uint64)
             step = 1
-            while step < REACH:
+            while step < reach:
                 least = np.minimum(least[:-step], least[step:])
                 step *= 2
             sample = (least & _PLACE).astype(np.int64)
@@ -56,29 +78,30 @@ def sampled_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[
             lows, highs = lows[valid[lows]], highs[valid[lows]]
             if len(lows):
                 anchor = sample[lows]
-                name = span_hash(running, anchor, anchor + length - REACH + 1)
+                name = span_hash(running, anchor, anchor + length - reach + 1)
                 content = mix(span_hash(running, lows, highs + length) + (anchor - lows).astype(np.uint64))
                 text = np.searchsorted(bounds, lows + at, "right") - 1
                 yield text, lows + at - bounds[text], highs + at - bounds[text], name, content
 
 
-def _sample(length: int) -> Callable:
+def _sample(length: int, in_words: bool) -> Callable:
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column(0).to_numpy()
-            for text, low, high, name, content in sampled_runs(*text_buffer(batch.column(1)), length):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (rows[text], name.view(np.int64), content.view(np.int64), low, high)],
-                    names=["row", "name", "content", "low", "high"])
+            for units, bounds, first in _units(batch.column(1), in_words):
+                for text, low, high, name, content in sampled_runs(units, bounds, length):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (rows[text + first], name.view(np.int64), content.view(np.int64), low, high)],
+                        names=["row", "name", "content", "low", "high"])
 
     return sample
 
 
-def _windows(length: int) -> Callable:
+def _windows(length: int, in_words: bool) -> Callable:
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text, runs in zip(*[c.to_pylist() for c in batch.columns]):
-                running = prefix_hash(np.frombuffer(text.encode(), np.uint8), _BYTES)
+                running = _running(next(_units(pa.array([text]), in_words))[0])
                 sizes = np.array([r["high"] - r["low"] + 1 for r in runs])
                 start = np.concatenate([np.arange(r["low"], r["high"] + 1) for r in runs])
                 yield pa.RecordBatch.from_arrays([
@@ -89,9 +112,9 @@ def _windows(length: int) -> Callable:
     return windows
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(row, spans): for the texts (row, text), the bytes covered by strings that occur again."""
-    runs = texts.mapInArrow(_sample(length), "row long, name long, content long, low long, high long")
+def repeated_spans(texts: DataFrame, length: int, in_words: bool = False) -> DataFrame:
+    """(row, low, high, in_words): for the texts (row, text), the bytes or words covered by strings that occur again."""
+    runs = texts.mapInArrow(_sample(length, in_words), "row long, name long, content long, low long, high long")
     named, same = Window.partitionBy("name"), Window.partitionBy("name", "content")
     runs = materialize(
         runs.withColumns({"least": F.min("content").over(named), "most": F.max("content").over(named)})
@@ -100,12 +123,12 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     unsure = runs.where("least < most and nth = 1").groupBy("row").agg(
         F.collect_list(F.struct("name", "low", "high", (F.col("copies") == 1).alias("open"))).alias("runs"))
     windows = texts.join(_side(unsure), "row").select("row", "text", "runs").mapInArrow(
-        _windows(length), "row long, name long, window long, low long, open boolean")
+        _windows(length, in_words), "row long, name long, window long, low long, open boolean")
     equal = Window.partitionBy("name", "window")
     again = windows.withColumn("copies", F.count("row").over(equal)).where("copies > 1 and open")
     spans = runs.where("copies > 1").select("row", "low", F.col("high") + length).unionByName(
         again.select("row", "low", (F.col("low") + length).alias(f"(high + {length})")))
-    return spans.toDF("row", "low", "high").groupBy("row").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    return spans.toDF("row", "low", "high").withColumn("in_words", F.lit(in_words))
 
 
 def _side(per_row: DataFrame) -> DataFrame:
@@ -118,8 +141,14 @@ def _side(per_row: DataFrame) -> DataFrame:
 def _keep(raw: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """The bytes outside all spans, and the number of separate runs taken out."""
     edges = np.zeros(len(raw) + 1, np.int32)
-    np.add.at(edges, [s["low"] for s in spans or ()], 1)
-    np.add.at(edges, [s["high"] for s in spans or ()], -1)
+    spans = spans or []
+    np.add.at(edges, [s["low"] for s in spans if not s["in_words"]], 1)
+    np.add.at(edges, [s["high"] for s in spans if not s["in_words"]], -1)
+    by_word = np.array([(s["low"], s["high"]) for s in spans if s["in_words"]])
+    if len(by_word):
+        _, starts, ends = words(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
+        np.add.at(edges, starts[by_word[:, 0]], 1)
+        np.add.at(edges, ends[by_word[:, 1] - 1], -1)
     gone = np.cumsum(edges[:-1]) > 0
     cuts = int((np.diff(np.append(False, gone).astype(np.int8)) == 1).sum())
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), cuts
@@ -129,10 +158,14 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`"))
 
 
-def _with_spans(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int, n_words: int | None, id_col: str, text_col: str) -> DataFrame:
     """The rows of `docs` with their repeated spans as last column."""
     texts = docs.select(_row_key(id_col, text_col).alias("row"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    spans = _side(repeated_spans(texts, length)).toDF("_row", "_spans")
+    spans = repeated_spans(texts, length)
+    if n_words:
+        spans = spans.unionByName(repeated_spans(texts, n_words, in_words=True))
+    per_row = spans.groupBy("row").agg(F.collect_list(F.struct("low", "high", "in_words")).alias("spans"))
+    spans = _side(per_row).toDF("_row", "_spans")
     return docs.join(spans, _row_key(id_col, text_col) == F.col("_row"), "left").drop("_row")
 
 
@@ -158,13 +191,17 @@ def count_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", te
                 [batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return _with_spans(docs.select(id_col, text_col), length, id_col, text_col).mapInArrow(
+    return _with_spans(docs.select(id_col, text_col), length, None, id_col, text_col).mapInArrow(
         count, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", n_words: int | None = None,
+) -> DataFrame:
     """`docs` with every repeated string taken out of the texts; all rows and columns stay.
 
+    With `n_words` (35 at least), passages of so many words that occur again go as well, however few
+    bytes they have. Letter case (A-Z) and the white space between words don't count for these.
     A character of which some bytes were repeated goes as a whole. Null texts stay null.
     """
     names, at = docs.columns, docs.columns.index(text_col)
@@ -177,4 +214,4 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                 t if not s else _keep(t.encode(), s)[0].decode(errors="ignore") for t, s in zip(columns[at].to_pylist(), spans)], pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return map_batches(_with_spans(docs, length, id_col, text_col), cut, docs.schema)
+    return map_batches(_with_spans(docs, length, n_words, id_col, text_col), cut, docs.schema)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keymend.llm import block_labels, fingerprints, pieces, toxicity
 from keymend.llm.class_model import score_texts
 from keymend.llm.components import components
@@ -99,6 +100,23 @@ def test_repeats_match_counting_every_string(docs, rows, none):
     assert count_repeats(none, length).count() == 0
 
 
+def test_passages_of_over_50_words_are_cut_from_the_corpus(spark):
+    """Made-up texts: two share 51 short words, two others only 50."""
+    draw = random.Random(6)
+
+    def some(n):
+        return " ".join("".join(draw.choices("abcdefghij", k=draw.randint(2, 7))) for _ in range(n))
+
+    long, short = some(51), some(50)
+    assert len(long) < 400
+    around = [(some(70), some(90)) for _ in range(4)]
+    texts = [f"{a} {p} {b}" for (a, b), p in zip(around, (long, long.replace(" ", "\n"), short, short))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    kept = [f"{a}  {b}" for a, b in around[:2]] + texts[2:]
+    assert found == {i: (t, len(t)) for i, t in enumerate(kept)}
+
+
 def test_mix_meets_targets(docs, rows, none):
     found = mixed_texts(docs).collect()
     size = Counter()
