@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from keymend.llm import block_labels, fingerprints, pieces, toxicity
+from keymend.llm import block_labels, class_model, fingerprints, pieces, toxicity
 from keymend.llm.class_model import score_texts
 from keymend.llm.components import components
 from keymend.llm.mixing import mix, mixed_texts
@@ -235,6 +235,25 @@ def test_class_model_beats_word_frequencies(spark, none):
     assert score_texts(none, F.lit(True)).count() == 0
 
 
+def test_class_model_learns_from_rare_words(spark, monkeypatch):
+    """Made-up words: each rare one is followed by frequent ones of its own kind."""
+    draw = random.Random(3)
+    frequent, rare = ([[f"{a}{k}" for k in range(n)] for a in kinds] for n, kinds in ((40, "xy"), (3000, "vw")))
+
+    def text(other):
+        kinds = draw.choices((0, 1), k=100)
+        return " ".join(" ".join([draw.choice(rare[k]), *draw.choices(frequent[k ^ other], k=3)]) for k in kinds)
+
+    texts = [(i, text(int(i >= 320))) for i in range(340)]  # the last ones mix the kinds up
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r["id"]: tuple(r) for r in score_texts(table, F.col("doc_id") < 300).collect()}
+    usual, mixed_up = (np.mean([found[i][-1] for i in ids]) for ids in (range(300, 320), range(320, 340)))
+    assert usual > mixed_up + 15
+    monkeypatch.setattr(class_model, "AT_HAND", 500)  # the others are looked up
+    again = {r["id"]: tuple(r) for r in score_texts(table, F.col("doc_id") < 300).collect()}
+    assert all(again[i] == pytest.approx(found[i]) for i in found)
+
+
 def test_toxicity_learns_marked_texts(spark):
     """The insults are made-up words; every second text holds some."""
     draw = random.Random(9)
