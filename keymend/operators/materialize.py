@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,3 +27,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Store ``df`` like :func:`materialize`, but as parquet, and return it read back.
+
+    For wide results: columns are compressed, and later steps read only those they need. The files
+    go to a new folder inside ``folder``, by default the checkpoint folder.
+    """
+    path = f"{folder or checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
