@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,13 @@ from keymend.llm.mixing import mixed_texts
 from keymend.llm.near_duplicates import near_duplicates
 from keymend.llm.neighbours import nearest_neighbours
 from keymend.llm.pieces import decode, encode
+from keymend.llm.quality_rules import RULES, judge_measured, measure_texts
 from keymend.llm.repeats import count_repeats
+from keymend.llm.token_alignment import align, score_links
 from keymend.llm.toxicity import in_fold, score_toxicity, train_on
 from keymend.llm.url_rules import judge_urls
+from keymend.llm.whitening import fit_whitening, to_whole_numbers, whiten
+from keymend.operators.materialize import materialize, store
 
 #: Hosts and paths whose pages are wanted or not.
 URL_RULES = [
@@ -91,3 +96,36 @@ def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scored = score_texts(_table(spark, folder, "documents"), ~held_out).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures, and whether its own text and those of its source are good enough to keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    measured = materialize(measure_texts(docs).drop("text"))
+    base_failed = F.expr(f"({RULES['few_words']}) or ({RULES['repeated_words']})")
+    return judge_measured(measured, "source").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+        "kept", "host_blocked", "failed_rules")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 main directions of all different ones, each with variance 1."""
+    vectors = to_whole_numbers(_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = fit_whitening(vectors, "embedding", components=16)
+    explained = spark.createDataFrame([(i + 1, float(e)) for i, e in enumerate(model.explained)], "component int, explained double")
+    return whiten(vectors, model, "vec_id", "embedding").join(F.broadcast(explained), "component").select(  # one row for each component
+        F.col("id").alias("vec_id"), "component", F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", "explained",
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in every document.
+
+    The files byte_bpe_50k.json and piece_bpe_32k.model are in the folder TOKENIZER_DIR.
+    """
+    files = [Path(os.environ["TOKENIZER_DIR"], name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = align(_table(spark, folder, "documents").select("doc_id", "text"), *files).drop("text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = store(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"))
+    return score_links(stored).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
