@@ -33,7 +33,9 @@ from keymend.operators.materialize import materialize
 #: How byte-level vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose different words are aligned together, and bytes whose groups are written together.
-WORDS_FROM, WRITTEN = 16 << 20, 1 << 20
+WORDS_FROM, WRITTEN = 8 << 20, 1 << 20
+#: Words encoded at once, as lists of ids need much more memory than arrays.
+ENCODED = 20_000
 #: Linked token pairs that every task holds; the others are joined.
 HELD_LINKS = 500_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -92,30 +94,34 @@ class Tokenizers:
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._digits = pa.array([str(i) for i in range(max(size, len(pieces)))], pa.large_string())
 
-    def align(self, words: pa.Array) -> Aligned:
-        """Align distinct words, each beginning with the space before it."""
+    def _encode(self, words: pa.Array) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Which words both vocabularies give back exactly; then for A and for B the ids and each word's number of them."""
         texts = words.to_pylist()
-        ids = [self._a.encode_ordinary(w) for w in texts], self._b.encode([w[1:] for w in texts], num_threads=1)
         raw = [w.encode() for w in texts]
-        exact = np.ones(len(raw), bool)
-        whole = b"".join(raw)
-        for table, found in zip((self.a_bytes, self.b_bytes), ids):
+        whole, exact, sides = b"".join(raw), np.ones(len(raw), bool), []
+        for table, found in (
+                (self.a_bytes, [self._a.encode_ordinary(w) for w in texts]), (self.b_bytes, self._b.encode([w[1:] for w in texts], num_threads=1))):
             if b"".join(map(table.__getitem__, chain.from_iterable(found))) != whole:
                 exact &= np.array([b"".join(map(table.__getitem__, f)) == w for f, w in zip(found, raw)], bool)
-        flat, word, ends = [], [], []
-        for table, found in zip((self.a_bytes, self.b_bytes), ids):
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            tokens = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
-            of = np.repeat(np.arange(len(found)), sizes)
-            tokens, of = tokens[exact[of]], of[exact[of]]
-            flat.append(tokens)
-            word.append(of)
-            ends.append(np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[tokens]))
+            sides.append((np.fromiter(chain.from_iterable(found), np.int64, sizes.sum()), sizes))
+        return exact, *sides
+
+    def align(self, words: pa.Array) -> Aligned:
+        """Align distinct words, each beginning with the space before it."""
+        n, flat, word, ends = len(words), [], [], []
+        encoded = [self._encode(words[first:first + ENCODED]) for first in range(0, n, ENCODED)]
+        exact = np.concatenate([np.ones(0, bool), *[e for e, *_ in encoded]])
+        for side, table in ((1, self.a_bytes), (2, self.b_bytes)):
+            tokens, sizes = (np.concatenate([np.zeros(0, np.int64), *[e[side][k] for e in encoded]]) for k in (0, 1))
+            of = np.repeat(np.arange(n), sizes)
+            flat.append(tokens[exact[of]])
+            word.append(of[exact[of]])
+            ends.append(np.cumsum(np.fromiter(map(len, table), np.int64, len(table))[flat[-1]]))
         last = group_ends(*ends)
         finals, group = np.unique(last, return_inverse=True)
         groups = group[:len(flat[0])], group[len(flat[0]):]
         word_of = word[1][finals - len(flat[0])]
-        n = len(raw)
         (ga, a, ta), (gb, b, tb) = (_tally(g, t) for g, t in zip(groups, flat))
         firsts, sizes = np.searchsorted(gb, ga), np.searchsorted(gb, ga, "right") - np.searchsorted(gb, ga)
         left = np.repeat(np.arange(len(ga)), sizes)
