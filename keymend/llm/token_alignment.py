@@ -33,7 +33,7 @@ from keymend.operators.materialize import materialize
 #: How byte-level vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose different words are aligned together, and bytes whose groups are written together.
-WORDS_FROM, WRITTEN = 8 << 20, 1 << 20
+WORDS_FROM, WRITTEN = 4 << 20, 1 << 20
 #: Words encoded at once, as lists of ids need much more memory than arrays.
 ENCODED = 20_000
 #: Linked token pairs that every task holds; the others are joined.
