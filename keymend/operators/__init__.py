@@ -12,7 +12,7 @@ from keymend.operators.collisions import (
 )
 from keymend.operators.compare import change_counts, change_log, delete_only_counts
 from keymend.operators.delete import delete_matching
-from keymend.operators.duplicates import case_variants, find_duplicates, key_groups
+from keymend.operators.duplicates import case_variants, find_duplicates, key_groups, map_copies
 from keymend.operators.nulls import not_in, present_patterns
 from keymend.operators.remap import (
     lookup_columns,
@@ -35,6 +35,7 @@ __all__ = [
     "find_movable",
     "key_groups",
     "lookup_columns",
+    "map_copies",
     "normalize_column",
     "not_in",
     "present_patterns",

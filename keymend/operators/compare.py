@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import as_text, own_columns, row_key
@@ -62,6 +62,24 @@ def delete_only_counts(before: DataFrame, after: DataFrame, name: str) -> DataFr
     )
 
 
+def remember(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add a copy of each of ``cols``, for :func:`count_changed` to compare with later."""
+    return df.withColumns({f"__was_{c}": F.col(c) for c in cols})
+
+
+def count_changed(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """Drop what :func:`remember` added; count rows (``n``) and changed ones (``changed``) while ``df`` is written.
+
+    That spares reading the table again to compare it.  It gives the same as :func:`change_counts`
+    if no changed row comes to equal a former row that has changed or gone itself.  That holds where
+    references only ever move to rows that stay.
+    """
+    differs = [~F.col(c).eqNullSafe(F.col(f"__was_{c}")) for c in cols]
+    changed = F.count(F.when(reduce(lambda a, b: a | b, differs, F.lit(False)), 1))
+    counts = Observation()
+    return df.observe(counts, F.count(F.lit(1)).alias("n"), changed.alias("changed")).drop(*[f"__was_{c}" for c in cols]), counts
+
+
 def change_log(
     before: DataFrame, after: DataFrame, key_cols: Sequence[str], name: str
 ) -> DataFrame:

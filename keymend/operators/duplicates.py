@@ -48,6 +48,27 @@ def find_duplicates(
     return agg.select(*keys, before, after)
 
 
+def map_copies(
+    df: DataFrame,
+    keys: Sequence[str],
+    id_col: str = "id",
+    null_keys: bool = True,
+    before: str = "before_id",
+    after: str = "after_id",
+) -> DataFrame:
+    """Every row that isn't its key's lowest id (``after``), with that lowest id (``before``).
+
+    Unlike :func:`find_duplicates` this covers all copies of a key, however many there are.
+    ``null_keys`` says whether NULL equals NULL in a key or keeps a row out.  Only keys stored
+    more than once are joined back to the rows, and AQE splits those that many rows share.
+    """
+    groups = find_duplicates(df, keys, id_col, null_keys, before, after, rule="range").drop(after)
+    groups = groups.toDF(*[f"__key{i}" for i in range(len(keys))], before)
+    same = [F.col(k).eqNullSafe(F.col(f"__key{i}")) if null_keys else F.col(k) == F.col(f"__key{i}") for i, k in enumerate(keys)]
+    copies = df.join(groups, reduce(lambda a, b: a & b, same)).where(F.col(id_col) != F.col(before))
+    return copies.select(F.col(id_col).alias(after), before).distinct()
+
+
 def key_groups(
     df: DataFrame,
     keys: Sequence[str],

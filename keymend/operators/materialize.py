@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_run_folder: ContextVar[str | None] = ContextVar("run_folder", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext)."""
@@ -23,18 +28,40 @@ def materialize(df: DataFrame) -> DataFrame:
     """Store ``df`` reliably in the checkpoint folder and cut its lineage.
 
     Used for results that several later steps read: they are computed once, survive the
-    loss of executors, and keep later plans short.
+    loss of executors, and keep later plans short.  Inside :func:`temporary_results` they
+    go to the folder of that block instead.
     """
+    if _run_folder.get():
+        return store(df)
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def store(df: DataFrame, folder: str | None = None) -> DataFrame:
+def store(df: DataFrame) -> DataFrame:
     """Store ``df`` like :func:`materialize`, but as parquet, and return it read back.
 
-    For wide results: columns are compressed, and later steps read only those they need. The files
-    go to a new folder inside ``folder``, by default the checkpoint folder.
+    For wide results: columns are compressed, and later steps read only those they need.
     """
-    path = f"{folder or checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    path = f"{_run_folder.get() or checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[str]:
+    """Keep all results stored inside the block in one new folder, and delete it at the end.
+
+    DataFrames built on them can't be used afterwards, so write what the block is for inside it.
+    A block within another one shares the outer folder.
+    """
+    if _run_folder.get():
+        yield _run_folder.get()
+        return
+    folder = f"{checkpoint_dir(spark)}/run-{uuid.uuid4().hex}"
+    token = _run_folder.set(folder)
+    try:
+        yield folder
+    finally:
+        _run_folder.reset(token)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.compare import change_log as table_change_log
+from keymend.operators.materialize import materialize, temporary_results
 from keymend.plans.repair import (
     MAPPINGS,
     RepairPlan,
@@ -26,7 +27,6 @@ from keymend.plans.repair import (
     touched_rows,
 )
 from keymend.sources.snapshot import (
-    materialize,
     new_run_id,
     publish_snapshot,
     read_snapshot,
@@ -104,19 +104,20 @@ def repair_to_fixpoint(tables: dict[str, DataFrame], target: str) -> tuple[str,
     breaks a unique key fails the job before anything is published.
     """
     check_store(tables)
-    current = tables
-    rounds = []
-    while True:
-        plan = RepairPlan(current)
-        final = plan.final_tables()
-        summ = materialize(plan_summary(plan, final).withColumn("round", F.lit(len(rounds) + 1)))
-        rounds.append(summ.select("round", "table_name", "rows_before", "rows_after", "rows_changed", "rows_deleted"))
-        # At most seven names come back.
-        changed = [r[0] for r in summ.where("rows_changed > 0 or rows_deleted > 0").select("table_name").collect()]
-        if not changed:
-            return publish_snapshot(current, target), _union(rounds)
-        current = {n: materialize(final[n]) if n in changed else current[n] for n in current}
-        check_unique_keys(current)
+    spark = tables["prop_class"].sparkSession
+    with temporary_results(spark):
+        current, rounds, changed = tables, [], ["all"]
+        while changed:
+            plan = RepairPlan(current)
+            final = plan.final_tables()
+            summ = materialize(plan_summary(plan, final).withColumn("round", F.lit(len(rounds) + 1)))
+            rounds.append(summ.select("round", "table_name", "rows_before", "rows_after", "rows_changed", "rows_deleted"))
+            # At most seven names come back.
+            changed = [r[0] for r in summ.where("rows_changed > 0 or rows_deleted > 0").select("table_name").collect()]
+            current = {n: materialize(final[n]) if n in changed else current[n] for n in current}
+            check_unique_keys(current)
+        run = publish_snapshot(current, target, extra=lambda _: {"_rounds": _union(rounds)})
+    return run, spark.read.parquet(f"{target.rstrip('/')}/attempts/{run}/_rounds")
 
 
 def resume_repair(tables: dict[str, DataFrame], target: str) -> tuple[str, DataFrame, list[str]]:

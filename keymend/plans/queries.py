@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keymend.plans import checks, jobs, reports, review
+from keymend.plans import checks, content, dry_run, jobs, merge, reports, review
 from keymend.plans.repair import RepairPlan, RepairResult, repair
 from keymend.plans.repair import repair_store as repair_store_job
 from keymend.sources.snapshot import checkpoint_dir, new_run_id
-from keymend.sources.store import load_report, read_store
+from keymend.sources.store import StoreOnDemand, load_report, read_store
 
 
 def scratch(spark: SparkSession, name: str) -> str:
@@ -22,7 +22,8 @@ def scratch(spark: SparkSession, name: str) -> str:
 
 
 def plan_for(spark: SparkSession, source: str) -> RepairPlan:
-    return RepairPlan(read_store(spark, source))
+    """The repair's steps, unchecked; each opens only the tables it needs."""
+    return RepairPlan(StoreOnDemand(spark, source))
 
 
 def repaired(spark: SparkSession, source: str) -> RepairResult:
@@ -71,6 +72,11 @@ def repair_store(spark: SparkSession, source: str, target: str | None = None) ->
     return summ
 
 
+def merge_all_copies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Merge every copy into its original in one run and publish it; per-table counts as for the repair."""
+    return merge.merge_all_copies(read_store(spark, source), target or scratch(spark, "snapshots"))[1]
+
+
 def repair_rerun(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Summary of a second repair run over the first run's published output."""
     return jobs.rerun_summary(read_store(spark, source), target or scratch(spark, "snapshots"))
@@ -107,6 +113,16 @@ def repair_change_set(spark: SparkSession, source: str, target: str | None = Non
     return spark.read.parquet(path)
 
 
+def repair_dry_run_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Per repair step, the rows it would touch and how it would join them; nothing is published."""
+    return dry_run.dry_run(read_store(spark, source))
+
+
+def repair_content_check(spark: SparkSession, source: str) -> DataFrame:
+    """How many contexts, links and audit entries still say the same after the repair."""
+    return content.content_check(read_store(spark, source))
+
+
 def store_load_check(spark: SparkSession, source: str) -> DataFrame:
     """Per table: rows, and required columns that are missing or mistyped."""
     return load_report(read_store(spark, source))
@@ -149,7 +165,8 @@ def check_references(spark: SparkSession, source: str) -> DataFrame:
 
 
 def residual_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    return checks.residual_duplicates(repaired(spark, source).tables)
+    plan = plan_for(spark, source)
+    return checks.residual_duplicates({"prop_class": plan.step("class_delete"), "prop_string_value": plan.step("string_lowercase")})
 
 
 # --- reports --------------------------------------------------------------------------
@@ -168,7 +185,7 @@ def audit_app_history(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_app_monthly_entries(spark: SparkSession, source: str) -> DataFrame:
-    return reports.audit_app_monthly_entries(repaired(spark, source).tables)
+    return reports.audit_app_monthly_entries({"audit_entry": plan_for(spark, source).step("audit_entry_user_remap")})
 
 
 def orphaned_audit_entries(spark: SparkSession, source: str) -> DataFrame:

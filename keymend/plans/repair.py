@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from keymend.functions.columns import own_columns
 from keymend.operators.compare import change_counts, delete_only_counts
 from keymend.operators.duplicates import key_groups
+from keymend.operators.materialize import materialize
 from keymend.operators.nulls import present_patterns
 from keymend.operators.remap import narrow_mapping
 from keymend.operators.sizing import broadcast_if_small
 from keymend.plans import steps
-from keymend.sources.snapshot import materialize, publish_snapshot, release
-from keymend.sources.store import STORE_TABLES, check_store
+from keymend.plans.publish import publish_rewritten
+from keymend.sources.store import STORE_TABLES, StoreOnDemand, check_store
 
 # The step whose result is each table's final state.
 FINAL_STEP = {
@@ -57,7 +58,7 @@ class RepairFailed(RuntimeError):
 class RepairPlan:
     """Lazy, memoised DataFrames for every step of one repair of ``tables``.
 
-    ``tables`` maps the seven store table names to DataFrames.  ``step(name)`` returns
+    ``tables`` maps the seven store table names to DataFrames, at once or on demand.  ``step(name)`` returns
     the DataFrame a step defines; ``final_tables()`` the seven repaired tables.  With
     ``materialize_mappings`` (the default) the reused mappings are checkpointed the first
     time they are needed.
@@ -69,8 +70,9 @@ class RepairPlan:
         string_class: str = steps.STRING_CLASS,
         materialize_mappings: bool = True,
     ):
-        check_store(tables)
-        self.tables = dict(tables)
+        if not isinstance(tables, StoreOnDemand):
+            check_store(tables)
+        self.tables = tables
         self.string_class = string_class
         self.materialize_mappings = materialize_mappings
         self._built: dict[str, DataFrame] = {}
@@ -91,11 +93,11 @@ class RepairPlan:
                 False,
             ),
             "value_duplicates": (
-                lambda: steps.value_duplicates(s("value_string_remap"), s("class_duplicates")),
+                lambda: steps.value_duplicates(self.value_keys(), s("class_duplicates")),
                 True,
             ),
             "value_movable": (
-                lambda: steps.value_movable(s("value_string_remap"), s("class_duplicates")),
+                lambda: steps.value_movable(self.value_keys(), s("class_duplicates")),
                 True,
             ),
             "value_class_remap": (
@@ -157,11 +159,23 @@ class RepairPlan:
     def step_names(self) -> list[str]:
         return list(self._builders)
 
+    def build(self, name: str) -> DataFrame:
+        """The plan of step ``name`` on the stored results of the steps before it."""
+        return self._builders[name][0]()
+
+    def value_keys(self) -> DataFrame:
+        """Class and number of every value once its string is the original: stored once, as
+        pairing and moving values each read it several times."""
+        if "_value_keys" not in self._built:
+            keys = self.step("value_string_remap").select("id", "actual_type_id", "long_value")
+            self._built["_value_keys"] = materialize(keys) if self.materialize_mappings else keys
+        return self._built["_value_keys"]
+
     def step(self, name: str) -> DataFrame:
         """The DataFrame of step ``name``, built (and materialised if reused) once."""
         if name not in self._built:
-            build, reused = self._builders[name]
-            df = build()
+            reused = self._builders[name][1]
+            df = self.build(name)
             if reused and self.materialize_mappings:
                 df = materialize(df)
             self._built[name] = df
@@ -219,11 +233,6 @@ class RepairPlan:
     def mappings(self) -> dict[str, DataFrame]:
         return {name: self.step(name) for name in MAPPINGS}
 
-    def release(self) -> None:
-        """Drop the materialised mappings from this plan."""
-        release(*self._built.values())
-        self._built.clear()
-
 
 def unique_key_violations(values: DataFrame, contexts: DataFrame) -> DataFrame:
     """Key values of the value and context tables held by more than one row.
@@ -417,16 +426,7 @@ def repair_store(
 
     Checks required columns, fails before writing when a lookup is ambiguous or a final
     unique key is broken, writes the seven repaired tables and the per-table summary,
-    publishes them together, and releases the intermediate mappings.  The input is never
+    publishes them together, and deletes the intermediate mappings.  The input is never
     changed.  Returns the run id and the summary, read back from the published snapshot.
     """
-    result = repair(tables, check=True)
-    run = publish_snapshot(
-        result.tables,
-        target,
-        run_id,
-        extra=lambda written: {"_summary": plan_summary(result.plan, written)},
-    )
-    result.plan.release()
-    spark = next(iter(tables.values())).sparkSession
-    return run, spark.read.parquet(f"{target.rstrip('/')}/attempts/{run}/_summary")
+    return publish_rewritten(tables, lambda remembered: repair(remembered, check=True).tables, target, run_id)

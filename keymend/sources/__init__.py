@@ -5,7 +5,6 @@ from keymend.sources.snapshot import (
     materialize,
     publish_snapshot,
     read_snapshot,
-    release,
     stopped_attempts,
 )
 from keymend.sources.store import (
@@ -28,6 +27,5 @@ __all__ = [
     "read_snapshot",
     "read_store",
     "read_store_jdbc",
-    "release",
     "stopped_attempts",
 ]

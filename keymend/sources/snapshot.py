@@ -31,17 +31,10 @@ __all__ = [
     "new_run_id",
     "publish_snapshot",
     "read_snapshot",
-    "release",
     "stopped_attempts",
 ]
 
 
-def release(*dfs: DataFrame) -> None:
-    """Drop cached copies of intermediate results (checkpoint files are the cluster's)."""
-    for df in dfs:
-        df.unpersist(blocking=False)
-
-
 def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
 

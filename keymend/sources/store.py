@@ -70,6 +70,25 @@ def read_store(
     raise ValueError(f"unknown format {fmt!r}")
 
 
+class StoreOnDemand(dict):
+    """The tables of a store folder, each opened and checked when it is first used.
+
+    A query then needs only the tables that it reads.
+    """
+
+    def __init__(self, spark: SparkSession, source: str):
+        super().__init__()
+        self.spark, self.source = spark, source
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = read_store(self.spark, self.source, (name,))[name]
+        missing = missing_columns(df, name)
+        if missing:
+            raise ValueError(f"store cannot be repaired: {name}: missing or mistyped {','.join(missing)}")
+        self[name] = df
+        return df
+
+
 def read_store_jdbc(
     spark: SparkSession,
     url: str,
