@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keymend.plans import checks, content, dry_run, jobs, merge, reports, review
 from keymend.plans.repair import RepairPlan, RepairResult, repair
 from keymend.plans.repair import repair_store as repair_store_job
+from keymend.sources.extract import extract_store, spark_database
 from keymend.sources.snapshot import checkpoint_dir, new_run_id
 from keymend.sources.store import StoreOnDemand, load_report, read_store
 
@@ -128,6 +129,17 @@ def store_load_check(spark: SparkSession, source: str) -> DataFrame:
     return load_report(read_store(spark, source))
 
 
+def store_extract(
+    spark: SparkSession, source: str, target: str | None = None, split_by: dict[str, tuple[str, str | None]] | None = None
+) -> DataFrame:
+    """Copy the store into a snapshot, table by table in parts; rows and parts of each.
+
+    For a database behind JDBC, call :func:`keymend.sources.extract_store` with ``jdbc_database``.
+    """
+    held = {f"store_extract_{name}": df for name, df in read_store(spark, source).items()}
+    return extract_store(spark, spark_database(spark, held), target or scratch(spark, "extracts"), "store_extract_", split_by=split_by)
+
+
 # --- checks ---------------------------------------------------------------------------
 
 def class_case_variants(spark: SparkSession, source: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading the store's tables and publishing repaired snapshots."""
 
+from keymend.sources.extract import extract_store, jdbc_database
 from keymend.sources.snapshot import (
     latest_snapshot,
     materialize,
@@ -13,10 +14,11 @@ from keymend.sources.store import (
     check_store,
     load_report,
     read_store,
-    read_store_jdbc,
 )
 
 __all__ = [
+    "extract_store",
+    "jdbc_database",
     "REQUIRED_COLUMNS",
     "STORE_TABLES",
     "check_store",
@@ -26,6 +28,5 @@ __all__ = [
     "publish_snapshot",
     "read_snapshot",
     "read_store",
-    "read_store_jdbc",
     "stopped_attempts",
 ]

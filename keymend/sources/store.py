@@ -89,40 +89,6 @@ class StoreOnDemand(dict):
         return df
 
 
-def read_store_jdbc(
-    spark: SparkSession,
-    url: str,
-    properties: dict[str, str],
-    schema: str | None = None,
-    prefix: str = "",
-    partitions: int = 0,
-    names: tuple[str, ...] = STORE_TABLES,
-) -> dict[str, DataFrame]:
-    """Read the store's tables straight from the application database over JDBC.
-
-    Table ``<schema>.<prefix><name>`` is read for each name.  With ``partitions`` > 0,
-    tables with an ``id`` column are read as that many parallel id ranges (bounds from
-    one ``MIN``/``MAX`` query each), so no single connection carries a large table.
-    Writers must be stopped while the store is read.
-    """
-    tables = {}
-    for n in names:
-        table = f"{schema}.{prefix}{n}" if schema else f"{prefix}{n}"
-        has_id = any(c == "id" for c, _ in REQUIRED_COLUMNS.get(n, []))
-        if partitions > 0 and has_id:
-            bounds = spark.read.jdbc(
-                url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=properties
-            ).first()
-            if bounds is not None and bounds["lo"] is not None:
-                tables[n] = spark.read.jdbc(
-                    url, table, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
-                    numPartitions=partitions, properties=properties,
-                )
-                continue
-        tables[n] = spark.read.jdbc(url, table, properties=properties)
-    return tables
-
-
 def missing_columns(df: DataFrame, table: str) -> list[str]:
     """Required columns of ``table`` that ``df`` lacks or holds with another type."""
     have = {f.name: f.dataType.simpleString() for f in df.schema.fields}
