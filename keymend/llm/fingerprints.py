@@ -19,10 +19,11 @@ from keymend.llm.textbytes import mix, text_buffer, text_slices, words
 from keymend.operators.materialize import materialize
 from keymend.operators.sizing import broadcast_if_small
 
-#: 64-bit sums that tell texts apart, and 16-bit sums that tell how alike they are.
+#: 64-bit sums that tell texts apart, and 32-bit sums that tell how alike they are.
 EXACT, ALIKE = 4, 128
-BYTES = 8 * EXACT + 2 * ALIKE
+BYTES = 8 * EXACT + 4 * ALIKE
 _NEWLINE = 10
+_NO_BYTES = np.frombuffer(hashlib.blake2b(digest_size=8 * EXACT).digest(), np.uint64)
 
 
 def text_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -52,6 +53,8 @@ def text_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
             hashlib.blake2b(raw[a:b - (data[b - 1] == _NEWLINE)], digest_size=8 * EXACT).digest()
             for a, b in zip(starts.tolist(), ends.tolist())), np.uint64).reshape(-1, EXACT)
         np.add.at(exact, text, digests)
+        full = np.flatnonzero(np.diff(part) > 0)
+        exact[full[data[part[full + 1] - 1] == _NEWLINE]] += _NO_BYTES  # a line end begins one more paragraph
         hashes, word_at, _ = words(data, part)
         alike = np.zeros((n, ALIKE), np.int64)
         if len(hashes):
@@ -67,7 +70,7 @@ def text_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
             sign = 1.0 - 2.0 * ((triple >> np.uint64(40)) & np.uint64(1)).astype(np.float64)
             alike += np.bincount(field, sign, n * ALIKE).astype(np.int64).reshape(n, ALIKE)
         out[first:end, :8 * EXACT] = exact.view(np.uint8)
-        out[first:end, 8 * EXACT:] = alike.astype(np.uint16).view(np.uint8)
+        out[first:end, 8 * EXACT:] = alike.astype(np.uint32).view(np.uint8)
     return out
 
 
@@ -75,13 +78,13 @@ def add(a: np.ndarray, b: np.ndarray, times: int = 1) -> np.ndarray:
     """Fingerprint of the texts' paragraphs together; times=-1 takes b's paragraphs out of a."""
     cut = 8 * EXACT
     exact = np.ascontiguousarray(a[..., :cut]).view(np.uint64) + np.uint64(times % 2**64) * np.ascontiguousarray(b[..., :cut]).view(np.uint64)
-    alike = np.ascontiguousarray(a[..., cut:]).view(np.uint16) + np.uint16(times % 2**16) * np.ascontiguousarray(b[..., cut:]).view(np.uint16)
+    alike = np.ascontiguousarray(a[..., cut:]).view(np.uint32) + np.uint32(times % 2**32) * np.ascontiguousarray(b[..., cut:]).view(np.uint32)
     return np.concatenate([exact.view(np.uint8), alike.view(np.uint8)], axis=-1)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated share of common word triples, 0 to 1; equal fingerprints give 1."""
-    fields = [np.ascontiguousarray(x[..., 8 * EXACT:]).view(np.int16).astype(np.float64) for x in (a, b)]
+    fields = [np.ascontiguousarray(x[..., 8 * EXACT:]).view(np.int32).astype(np.float64) for x in (a, b)]
     apart = ((fields[0] - fields[1]) ** 2).sum(-1)
     total = (fields[0] ** 2).sum(-1) + (fields[1] ** 2).sum(-1)
     share = np.clip(1 - apart / np.maximum(total, 1), 0, 1)

@@ -60,14 +60,14 @@ def _by_source(left: DataFrame, per_source: DataFrame, source_col: str = "source
 def mixing_plan(
     docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, epochs: float = 2.0, seed: int = 7,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-) -> tuple[DataFrame, DataFrame]:
-    """What each source gives to the mix, and the sized texts (id, source, size, slot).
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sized texts (id, source, size, slot), what each source gives, and its slots that are taken again.
 
     A source whose target is 1.4 times its size gives every text once and a seeded choice of
-    texts a second time: those in the first hash slots, as many slots as fit, and one filler
-    whose size is closest to what is then missing. Texts are never cut. A null text has size
-    0, a null source is a source of its own, rows that repeat an id are treated alike, and an
-    empty table gives an empty plan.
+    texts a second time: hash slots in turn, each if it still fits, and one filler text whose size
+    is closest to what is then missing. So a very long text is passed over if it doesn't fit. Texts are
+    never cut. A null text has size 0, a null source is a source of its own, a source without any word
+    gives its texts once, rows that repeat an id are treated alike, and an empty table gives an empty plan.
     """
     sized = materialize(docs.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
@@ -75,47 +75,56 @@ def mixing_plan(
     slots = materialize(sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")))
     targets = source_targets(slots.groupBy("source").agg(F.sum("slot_size").alias("source_size")), weights, share, epochs)
     targets = materialize(
-        targets.withColumn("full", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+        targets.withColumn("full", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1)))
         .withColumn("extra", F.col("target") - F.col("full") * F.col("source_size")))
-    fits = F.col("filled") <= F.col("extra")
+    in_turn = F.array_sort(F.collect_list(F.struct("slot", "slot_size")))  # SLOTS at most
+    none = F.struct(F.lit(0).cast("long").alias("given"), F.array().cast("array<bigint>").alias("slots"))
+    chosen = F.aggregate("in_turn", none, lambda taken, s: F.when(
+        (s["slot_size"] > 0) & (taken["given"] + s["slot_size"] <= F.col("extra")),
+        F.struct((taken["given"] + s["slot_size"]).alias("given"), F.concat(taken["slots"], F.array(s["slot"])).alias("slots"))).otherwise(taken))
     plan = materialize(
-        _by_source(slots.withColumn("filled", F.sum("slot_size").over(Window.partitionBy("source").orderBy("slot"))), targets)
-        .groupBy("source").agg(
-            *[F.first(c).alias(c) for c in ("source_size", "target", "full", "extra")],
-            F.coalesce(F.max(F.when(fits, F.col("slot"))), F.lit(-1)).alias("last_slot"),
-            F.coalesce(F.max(F.when(fits, F.col("filled"))), F.lit(0)).alias("given")))
+        _by_source(slots, targets).groupBy("source").agg(*[F.first(c).alias(c) for c in ("source_size", "target", "full", "extra")], in_turn.alias("in_turn"))
+        .select("source", "source_size", "target", "full", "extra", chosen.alias("taken"))
+        .select("source", "source_size", "target", "full", "extra", "taken.*"))
+    again = materialize(plan.select("source", F.explode("slots").alias("slot")))
+    plan = plan.drop("slots")
     missing = F.col("extra") - F.col("given")
     off = F.abs(F.col("size") - missing)
     fillers = materialize(
-        _by_source(sized, plan).where((F.col("slot") > F.col("last_slot")) & (off < missing))
+        _by_source(_with_slots(sized, again), plan).where(~F.col("again") & (off < missing))
         .groupBy("source").agg(F.min_by("id", F.struct(off, F.col("slot"), F.col("id"))).alias("filler")))
-    return sized, materialize(_by_source(plan, fillers, how="left"))
+    return sized, materialize(_by_source(plan, fillers, how="left")), again
 
 
-def _repeats(id_col: Column, slot: Column) -> Column:
-    """Times a text is taken, from its source's plan (joined as p)."""
-    again = (slot <= F.col("p.last_slot")) | F.coalesce(id_col == F.col("p.filler"), F.lit(False))
-    return F.col("p.full") + again.cast("long")
+def _with_slots(rows: DataFrame, again: DataFrame) -> DataFrame:
+    """Mark rows (with source and slot) whose source takes that slot once more."""
+    taken = broadcast_if_small(again.toDF("_again_source", "_again_slot"))
+    same = F.col("source").eqNullSafe(F.col("_again_source")) & (F.col("slot") == F.col("_again_slot"))
+    return rows.join(taken, same, "left").withColumn("again", F.col("_again_slot").isNotNull()).drop("_again_source", "_again_slot")
+
+
+def _times(rows: DataFrame, plan: DataFrame, again: DataFrame) -> DataFrame:
+    """Add each row's source_size and target, and how many `times` its text is taken."""
+    joined = _by_source(_with_slots(rows, again), plan)
+    once_more = F.col("again") | F.coalesce(F.col("id") == F.col("filler"), F.lit(False))
+    return joined.withColumn("times", F.col("full") + once_more.cast("long"))
 
 
 def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     """Per text: id, source, size, source_size, target (its source's) and taken, in words."""
-    sized, plan = mixing_plan(docs, **settings)
-    return sized.alias("d").join(
-        broadcast_if_small(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).select(
-        "id", "d.source", "size", "source_size", "target",
-        (F.col("size") * _repeats(F.col("id"), F.col("slot"))).alias("taken"))
+    return _times(*mixing_plan(docs, **settings)).select(
+        "id", "source", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", seed: int = 7, **settings) -> DataFrame:
     """The mixed table: `docs`, each row as many times as its source's target asks for.
 
-    The texts aren't shuffled: a row's repeats follow from its id and its source's plan.
+    Small plans are broadcast, so that texts aren't shuffled: a row's repeats follow from its id and
+    its source's plan.
     """
-    _, plan = mixing_plan(docs, id_col=id_col, source_col=source_col, seed=seed, **settings)
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    key = F.col(f"d.`{id_col}`")
-    rows = docs.alias("d").join(
-        broadcast_if_small(plan).alias("p"), F.col(f"d.`{source_col}`").eqNullSafe(F.col("p.source")))
-    times = F.array_repeat(F.lit(0), _repeats(key, _slot(key, seed)).cast("int"))
-    return rows.select(*columns, F.explode(times).alias("_mix_time")).drop("_mix_time")
+    _, plan, again = mixing_plan(docs, id_col=id_col, source_col=source_col, seed=seed, **settings)
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    key = F.col(f"`{id_col}`")
+    rows = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, columns)], key.alias("id"), F.col(f"`{source_col}`").alias("source"), _slot(key, seed).alias("slot"))
+    taken = _times(rows, plan, again).select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))))
+    return taken.select(*columns).toDF(*docs.columns)

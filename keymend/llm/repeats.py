@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from keymend.llm.batches import map_batches
 from keymend.llm.textbytes import mix, prefix_hash, span_hash, text_buffer, text_slices, words
-from keymend.operators.materialize import materialize
+from keymend.operators.materialize import materialize, store
+from keymend.operators.sizing import broadcast_if_small
 
 #: A window's sample is the smallest of this many strings of GRAM bytes at its start.
 REACH, GRAM = 128, 16
@@ -116,13 +117,14 @@ def repeated_spans(texts: DataFrame, length: int, in_words: bool = False) -> Dat
     """(row, low, high, in_words): for the texts (row, text), the bytes or words covered by strings that occur again."""
     runs = texts.mapInArrow(_sample(length, in_words), "row long, name long, content long, low long, high long")
     named, same = Window.partitionBy("name"), Window.partitionBy("name", "content")
-    runs = materialize(
+    runs = store(
         runs.withColumns({"least": F.min("content").over(named), "most": F.max("content").over(named)})
         .withColumns({"copies": F.count("row").over(same), "nth": F.row_number().over(same.orderBy("row", "low"))})
         .where("copies > 1 or least < most"))
     unsure = runs.where("least < most and nth = 1").groupBy("row").agg(
         F.collect_list(F.struct("name", "low", "high", (F.col("copies") == 1).alias("open"))).alias("runs"))
-    windows = texts.join(_side(unsure), "row").select("row", "text", "runs").mapInArrow(
+    unsure = _side(unsure)
+    windows = _named(texts, unsure).join(unsure, "row").select("row", "text", "runs").mapInArrow(
         _windows(length, in_words), "row long, name long, window long, low long, open boolean")
     equal = Window.partitionBy("name", "window")
     again = windows.withColumn("copies", F.count("row").over(equal)).where("copies > 1 and open")
@@ -138,6 +140,11 @@ def _side(per_row: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= 8 << 20 else stored
 
 
+def _named(texts: DataFrame, per_row: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The texts that a stored table names (or with left_anti the others), without shuffling the rest if its ids are few."""
+    return texts.join(broadcast_if_small(per_row.select("row")), "row", how)
+
+
 def _keep(raw: bytes, spans: list[dict] | None) -> tuple[bytes, int]:
     """The bytes outside all spans, and the number of separate runs taken out."""
     edges = np.zeros(len(raw) + 1, np.int32)
@@ -165,8 +172,11 @@ def _with_spans(docs: DataFrame, length: int, n_words: int | None, id_col: str,
     if n_words:
         spans = spans.unionByName(repeated_spans(texts, n_words, in_words=True))
     per_row = spans.groupBy("row").agg(F.collect_list(F.struct("low", "high", "in_words")).alias("spans"))
-    spans = _side(per_row).toDF("_row", "_spans")
-    return docs.join(spans, _row_key(id_col, text_col) == F.col("_row"), "left").drop("_row")
+    spans = _side(per_row)
+    keyed = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))]).withColumn("row", _row_key(*[f"c{docs.columns.index(c)}" for c in (id_col, text_col)]))
+    cut = _named(keyed, spans).join(spans, "row")
+    whole = _named(keyed, spans, "left_anti").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return cut.unionByName(whole).drop("row").toDF(*docs.columns, "_spans")
 
 
 def count_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
