@@ -2,34 +2,35 @@
 
 A word's possible pieces form a lattice: an edge for each part of the word that is a piece. The
 cheapest way through it is the word's encoding. Words that occur often are encoded once, as a
-Spark plan over all of them together; any other word is encoded where it occurs, by the same rule.
+Spark plan over all of them together; the others are encoded once per part of a batch, by the same rule.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from keymend.llm.batches import map_batches
+from keymend.llm.spaced_words import split_words
+from keymend.llm.textbytes import text_slices
 
-#: A word is at most one space with what follows it, up to a space, a line end or this many characters.
+#: Longer words are encoded where they occur, one at a time.
 LONGEST_WORD = 64
-_WORD = re.compile(rf" ?[^ \n]{{1,{LONGEST_WORD}}}|[ \n]")
-#: Rare words whose pieces a task remembers, for bounded memory.
-HELD_WORDS = 300_000
+#: Bytes of text whose different words are encoded together, and so many of those at once.
+WORDS_FROM, ENCODED = 4 << 20, 20_000
 #: Cost of a character without a piece, above that of any way through known pieces.
 UNKNOWN = 10_000_000
+_NO_WAY = 1 << 60
 _BEST = "array<struct<cost:bigint,start:int,ids:array<int>>>"
 
 
@@ -87,27 +88,86 @@ class Vocabulary:
                 ids += [self.byte_ids[b] for b in reversed(word[end].encode())]
         return ids[::-1]
 
+    @cached_property
+    def _table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces' hashes in order, their ids and costs, and which hashes' first bits occur.
+
+        Line ends and other ASCII characters without a piece count as pieces that are their byte.
+        """
+        pieces = {chr(b): (self.byte_ids[b], UNKNOWN) for b in range(1, 128)} | self.pieces
+        hashes = np.concatenate([_running(*_letters([p]))[-1] for p in pieces])
+        order = np.argsort(hashes)
+        ids, costs = np.array(list(pieces.values()), np.int64).T
+        some = np.zeros(1 << 20, bool)
+        some[(hashes >> np.uint64(44)).astype(np.int64)] = True
+        return hashes[order], ids[order], costs[order], some
+
+    def encode_many(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and how many each word has; the same as by `encode_word`."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        counts, found = np.zeros(len(words), np.int64), []
+        order = np.argsort(sizes, kind="stable")
+        plain = order[(sizes[order] <= LONGEST_WORD) & (sizes[order] > 0)]
+        for first in range(0, len(plain), ENCODED):
+            some = plain[first:first + ENCODED]
+            counts[some], ids = self._encode_alike([words[i] for i in some])
+            found.append((some[counts[some] > 0], ids))
+        single = [(i, self.encode_word(words[i])) for i in np.flatnonzero(counts == 0)]
+        counts[[i for i, _ in single]] = [len(ids) for _, ids in single]
+        found += [(np.array([i]), np.array(ids, np.int32)) for i, ids in single]
+        flat, begins = np.zeros(counts.sum(), np.int32), np.cumsum(counts) - counts
+        for some, ids in found:
+            n = counts[some]
+            flat[np.repeat(begins[some] - (np.cumsum(n) - n), n) + np.arange(n.sum())] = ids
+        return flat, counts
+
+    def _encode_alike(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids; 0 for words with another character that has no piece."""
+        hashes, ids, costs, some = self._table
+        letters, sizes = _letters(words)
+        running = _running(letters, sizes)
+        n, longest = len(words), letters.shape[1]
+        best = np.full((longest + 1, n), _NO_WAY, np.int64)
+        best[0] = 0
+        start_of, id_of = np.zeros((longest + 1, n), np.int64), np.zeros((longest + 1, n), np.int32)
+        for end in range(1, longest + 1):
+            for start in range(max(0, end - self.longest), end):
+                part = running[end] - running[start] * _POWERS[end - start]
+                at = np.flatnonzero(some[(part >> np.uint64(44)).astype(np.int64)])
+                piece = np.minimum(np.searchsorted(hashes, part[at]), len(hashes) - 1)
+                cost = best[start, at] + costs[piece]
+                better = (hashes[piece] == part[at]) & (cost < best[end, at])
+                at, piece = at[better], piece[better]
+                best[end, at], start_of[end, at], id_of[end, at] = cost[better], start, ids[piece]
+        word = np.arange(n)
+        end, steps = np.where(best[sizes, word] < _NO_WAY, sizes, 0), []
+        while end.any():
+            steps.append(np.where(end > 0, id_of[end, word], -1))
+            end = start_of[end, word] * (end > 0)
+        ways = np.array(steps[::-1], np.int32).reshape(len(steps), n).T
+        return (ways >= 0).sum(1), ways[ways >= 0]
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
         return b"".join(self.texts[i] for i in ids).decode(errors="replace")[1:]
 
 
-class _Encoded(dict):
-    """Pieces of words; a word that is missing is encoded when it is asked for."""
+_POWERS = np.cumprod(np.append(np.uint64(1), np.full(LONGEST_WORD, 0x9E3779B97F4A7C15, np.uint64)))
+
 
-    def __init__(self, vocabulary: Vocabulary, known: dict[str, list[int]]):
-        super().__init__(known)
-        self.vocabulary, self.known = vocabulary, known
+def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One row of code points for each word, filled up with zeros, and the words' lengths."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    return np.array(words, f"U{sizes.max()}").view(np.uint32).reshape(len(words), -1), sizes
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self[word] = self.vocabulary.encode_word(word)
-        return ids
 
-    def trim(self) -> None:
-        """Forget rare words when there are too many."""
-        if len(self) > len(self.known) + HELD_WORDS:
-            self.clear()
-            self.update(self.known)
+def _running(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the first 0, 1, 2 .. characters of each word."""
+    out = np.zeros((letters.shape[1] + 1, len(letters)), np.uint64)
+    for i in range(letters.shape[1]):
+        h = (letters[:, i].astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+        out[i + 1] = out[i] * _POWERS[1] + (h ^ (h >> np.uint64(32)))
+    return out
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -146,14 +206,20 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.select("word", F.aggregate(end_at, start, further, lambda best: F.element_at(best, -1)["ids"]).alias("ids"))
 
 
+def _slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, pa.Array, np.ndarray]]:
+    """Ranges of texts with their words: numbers of different words, those words, where each text begins."""
+    texts = column.cast(pa.large_string()).fill_null("")
+    for first, end in text_slices(np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))), WORDS_FROM):
+        yield first, end, *split_words(texts[first:end])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that a batch holds more than once; the others can wait for where they occur."""
+    """Words that a part of a batch holds more than once; the others can wait for where they occur."""
     for batch in batches:
-        counts: Counter[str] = Counter()
-        for text in batch.column(0).to_pylist():
-            counts.update(_WORD.findall(" " + text if text else ""))
-        often = [(w, n) for w, n in counts.items() if n > 1]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()), pa.array([n for _, n in often], pa.int64())], names=["word", "n"])
+        for _, _, codes, words, _ in _slices(batch.column(0)):
+            counts = np.bincount(codes, minlength=len(words))
+            often = (counts > 1) & (pc.utf8_length(words).to_numpy(zero_copy_only=False) <= LONGEST_WORD)
+            yield pa.RecordBatch.from_arrays([words.filter(pa.array(often)).cast(pa.string()), pa.array(counts[often], pa.int64())], names=["word", "n"])
 
 
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", frequent: int = 100_000) -> DataFrame:
@@ -166,20 +232,30 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     vocabulary = Vocabulary.load(model_file)
     counts = docs.select(F.col(f"`{text_col}`")).mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).select("word")
-    known = {r["word"]: r["ids"] for r in encode_words(top, vocabulary).toLocalIterator()}
+    known = encode_words(top, vocabulary).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, known))
     at, names = docs.columns.index(text_col), [*docs.columns, ids_col]
 
     def encode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _Encoded(*shared.value)
+        vocabulary, known = shared.value
+        held, held_ids = known.column("word").combine_chunks().cast(pa.large_string()), known.column("ids").combine_chunks()
+        held_sizes, held_ids = pc.list_value_length(held_ids).to_numpy(zero_copy_only=False).astype(np.int64), held_ids.flatten().to_numpy()
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                encoded.trim()
-                rows = [
-                    np.fromiter(chain.from_iterable(map(encoded.__getitem__, _WORD.findall(" " + text))), np.int32) if text else []
-                    for text in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, pa.list_(pa.int32()))], names=names)
+            for first, end, codes, words, bounds in _slices(batch.column(at)):
+                place = pc.index_in(words, held)
+                new, sizes = vocabulary.encode_many(words.filter(place.is_null()).to_pylist())
+                # each word's ids lie in one pool: those of held words, then those of new ones
+                where = place.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+                where[where < 0] = len(held) + np.arange(len(sizes))
+                pool, sizes = np.concatenate([held_ids, new]), np.concatenate([held_sizes, sizes])
+                begins = np.cumsum(sizes) - sizes
+                for low, high in text_slices(bounds, WORDS_FROM // 16):
+                    used = where[codes[bounds[low]:bounds[high]]]
+                    n = sizes[used]
+                    ends = np.append(0, np.cumsum(n))
+                    ids = pool[np.repeat(begins[used] - ends[:-1], n) + np.arange(ends[-1])]
+                    lists = pa.ListArray.from_arrays(pa.array(ends[bounds[low:high + 1] - bounds[low]], pa.int32()), pa.array(ids, pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*batch.slice(first + low, high - low).columns, lists], names=names)
 
     return map_batches(docs, encode_batch, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
 

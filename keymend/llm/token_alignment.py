@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from keymend.llm.batches import map_batches
+from keymend.llm.spaced_words import split_words
 from keymend.llm.textbytes import text_slices
 from keymend.operators.materialize import materialize
 
@@ -42,14 +43,6 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 LISTS = ["groups", "link_pairs", "link_times"]
 SUMS = ["n_best", "count_sum"]
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-#: Last bytes, and bytes before them, of characters beyond ASCII that may be white space.
-_WIDE_LAST, _WIDE_BEFORE = np.zeros(256, bool), np.zeros(256, bool)
-for _c in map(chr, range(128, 65536)):
-    if _c.isspace():
-        _WIDE_LAST[_c.encode()[-1]] = _WIDE_BEFORE[_c.encode()[-2]] = True
-
 
 def _byte_letters() -> dict[str, int]:
     """The printable letters that stand for bytes in byte-level vocabularies."""
@@ -175,25 +168,6 @@ def _load(byte_file: bytes, piece_file: bytes) -> Tokenizers:
     return Tokenizers(byte_file, piece_file)
 
 
-def _split(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """All words of the texts as numbers of different words, those words, and where each text begins.
-
-    A word begins with a space that lies between two characters other than white space, or with the
-    text. An empty text has no words.
-    """
-    spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
-    spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), pa.scalar("", pa.large_string()), spaced)
-    _, offsets, data = spaced.buffers()
-    ends = np.frombuffer(offsets, np.int64)[spaced.offset:spaced.offset + len(spaced) + 1]
-    raw = np.frombuffer(data, np.uint8)[:ends[-1]] if ends[-1] else np.zeros(0, np.uint8)
-    at = np.flatnonzero(raw == 32)
-    at = at[(at > 1) & (at < len(raw) - 1)]
-    wide = _WIDE_LAST[raw[at - 1]] & _WIDE_BEFORE[raw[at - 2]]
-    starts = np.union1d(at[~_SPACE[raw[at - 1]] & ~wide & ~_SPACE[raw[at + 1]]], ends)
-    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, [None, pa.py_buffer(starts), data]).dictionary_encode()
-    return words.indices.to_numpy(), words.dictionary, np.searchsorted(starts, ends)
-
-
 def _parts(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     return text_slices(np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))), most)
 
@@ -232,7 +206,7 @@ def align(docs: DataFrame, byte_file: bytes, piece_file: bytes, text_col: str =
         for batch in batches:
             texts = batch.column(at).cast(pa.large_string()).fill_null("")
             for first, end in _parts(texts, WORDS_FROM):
-                codes, words, bounds = _split(texts[first:end])
+                codes, words, bounds = split_words(texts[first:end])
                 aligned = tokenizers.align(words)
                 pairs, pair = np.unique(aligned.link_pair, return_inverse=True)
                 for low, high in _parts(texts[first:end], WRITTEN):

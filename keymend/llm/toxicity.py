@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard as zstd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -43,13 +43,19 @@ def _marked(text: bytes, marks: np.ndarray) -> bytes:
     return b"\n".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def _holding(texts: list[bytes], at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """All byte strings of the texts, sorted, and how many texts hold each."""
+    codes, n = np.zeros(1, np.uint64), np.ones(1, np.int64)
+    for first in range(0, len(texts), at_once):
+        new, m = np.unique(np.concatenate([np.unique(_grams(t)) for t in texts[first:first + at_once]]), return_counts=True)
+        codes, place = np.unique(np.concatenate([codes, new]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n, m])).astype(np.int64)
+    return codes, n
+
+
 def _typical(harsh: list[bytes], plain: list[bytes]) -> np.ndarray:
     """Byte strings that several toxic texts hold, and at a rate ordinary texts never reach."""
-    counts = []
-    for texts in (harsh, plain):
-        each = [np.unique(_grams(t)) for t in texts]
-        counts.append(np.unique(np.concatenate([np.zeros(1, np.uint64), *each]), return_counts=True))
-    (codes, n), (other, m) = counts
+    (codes, n), (other, m) = _holding(harsh), _holding(plain)
     at = np.minimum(np.searchsorted(other, codes), len(other) - 1)
     elsewhere = np.where(other[at] == codes, m[at], 0) / max(len(plain), 1)
     rate = n / max(len(harsh), 1)
@@ -141,19 +147,21 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 
 
 def train_on(
-    docs: DataFrame, labels: DataFrame, most_texts: int = 9000, most_chars: int = 20000,
+    docs: DataFrame, labels: DataFrame, most_texts: int = 9000, most_bytes: int = 48 << 20,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
 ) -> ToxicityModel:
     """Train on a sample of labelled texts that doesn't grow with the tables.
 
-    At most `most_texts` labelled texts are taken, by hash of their id, and of each at most
-    `most_chars` characters. Rows without a label or a text don't count, equal texts count once.
+    Whole labelled texts are taken in the order of their ids' hashes, at most `most_texts` of them and
+    `most_bytes` in all. Rows without a label or a text don't count, equal texts count once.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_toxic"))
         .orderBy(F.xxhash64("_id"), "_id").limit(most_texts))
-    sample = docs.select(F.col(f"`{id_col}`").alias("_id"), F.substring(F.col(f"`{text_col}`"), 1, most_chars).alias("_text")).join(
-        F.broadcast(chosen), "_id").where(F.col("_text").isNotNull()).toPandas()
+    sample = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text")).join(
+        F.broadcast(chosen), "_id").where(F.col("_text").isNotNull())
+    so_far = F.sum(F.octet_length("_text")).over(Window.orderBy(F.xxhash64("_id"), "_id", "_text"))
+    sample = sample.withColumn("_so_far", so_far).where(F.col("_so_far") <= most_bytes).drop("_so_far").toPandas()
     sample = sample.sort_values("_id").drop_duplicates("_text").sample(frac=1, random_state=5) if len(sample) else pd.DataFrame({"_text": [], "_toxic": []})
     return train(sample["_text"].tolist(), sample["_toxic"].to_numpy() == 1)
 

@@ -212,9 +212,13 @@ def test_pieces_decode_to_the_text(docs, rows, none):
     odd = docs.sparkSession.createDataFrame([(1, None), (2, [])], "id long, piece_ids array<int>")
     assert {r["id"]: r["decoded"] for r in pieces.decode(odd, model).collect()} == {1: None, 2: ""}
     spark = docs.sparkSession
-    some = sorted({w for _, t, *_ in rows for w in pieces._WORD.findall(f" {t or ''}")})[:400] + [" ▁漢a", "\n", " "]
+    some = sorted({w for _, t, *_ in rows for w in re.findall(" ?[^ \n]{1,64}|[ \n]", f" {t or ''}")})[:400] + [" ▁漢a", "\n", " "]
     table = pieces.encode_words(spark.createDataFrame([(w,) for w in set(some)], "word string"), vocabulary)
     assert {r["word"]: r["ids"] for r in table.collect()} == {w: vocabulary.encode_word(w) for w in some}
+    some += ["漢字かな交じり文" * 40, "ab" * 32, "ab" * 33, "", "\x00", "a\x00", " end.\nNext", "🙂\n"]  # made up: without spaces, or with bytes
+    ids, counts = vocabulary.encode_many(some)
+    assert np.split(ids, np.cumsum(counts)[:-1])[-1].tolist() == vocabulary.encode_word(some[-1])
+    assert ids.tolist() == [i for w in some for i in vocabulary.encode_word(w)] and counts.tolist() == [len(vocabulary.encode_word(w)) for w in some]
     assert pieces.encode(none, model).count() == 0
 
 
