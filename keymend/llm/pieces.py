@@ -27,7 +27,7 @@ from keymend.llm.textbytes import text_slices
 #: Longer words are encoded where they occur, one at a time.
 LONGEST_WORD = 64
 #: Bytes of text whose different words are encoded together, and so many of those at once.
-WORDS_FROM, ENCODED = 4 << 20, 20_000
+WORDS_FROM, ENCODED = 4 << 20, 10_000
 #: Cost of a character without a piece, above that of any way through known pieces.
 UNKNOWN = 10_000_000
 _NO_WAY = 1 << 60
@@ -222,8 +222,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([words.filter(pa.array(often)).cast(pa.string()), pa.array(counts[often], pa.int64())], names=["word", "n"])
 
 
-def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", frequent: int = 100_000) -> DataFrame:
-    """Add the piece ids of every text.
+def encode(
+    docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids", frequent: int = 100_000, decoded_col: str | None = None,
+) -> DataFrame:
+    """Add the piece ids of every text, and in `decoded_col`, if named, the text that these stand for.
 
     The `frequent` most frequent words are encoded ahead and sent to all tasks; that only saves
     time, as any word gets the same pieces either way. Characters without a piece are given as
@@ -257,20 +259,25 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
                     lists = pa.ListArray.from_arrays(pa.array(ends[bounds[low:high + 1] - bounds[low]], pa.int32()), pa.array(ids, pa.int32()))
                     yield pa.RecordBatch.from_arrays([*batch.slice(first + low, high - low).columns, lists], names=names)
 
-    return map_batches(docs, encode_batch, StructType([*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]))
+    fields = [*docs.schema.fields, StructField(ids_col, ArrayType(IntegerType()))]
+    if not decoded_col:
+        return map_batches(docs, encode_batch, StructType(fields))
+    return map_batches(
+        docs, lambda batches: _decoded(encode_batch(batches), shared.value[0], len(names) - 1, [*names, decoded_col]),
+        StructType([*fields, StructField(decoded_col, StringType())]))
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, 500):
+            part = batch.slice(first, 500)
+            texts = [None if ids is None else vocabulary.decode(ids) for ids in part.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
 
 
 def decode(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that each row's piece ids stand for; null ids give null."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_file))
     at, names = docs.columns.index(ids_col), [*docs.columns, text_col]
-
-    def decode_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = shared.value
-        for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
-                texts = [None if ids is None else vocabulary.decode(ids) for ids in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=names)
-
-    return map_batches(docs, decode_batch, StructType([*docs.schema.fields, StructField(text_col, StringType())]))
+    return map_batches(
+        docs, lambda batches: _decoded(batches, shared.value, at, names), StructType([*docs.schema.fields, StructField(text_col, StringType())]))

@@ -14,7 +14,7 @@ from keymend.llm.fingerprints import fingerprint_edits
 from keymend.llm.mixing import mixed_texts
 from keymend.llm.near_duplicates import near_duplicates
 from keymend.llm.neighbours import nearest_neighbours
-from keymend.llm.pieces import decode, encode
+from keymend.llm.pieces import encode
 from keymend.llm.quality_rules import RULES, judge_measured, measure_texts
 from keymend.llm.repeats import count_repeats
 from keymend.llm.token_alignment import align, score_links
@@ -86,7 +86,7 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode(encode(docs, model_file), model_file)
+    decoded = encode(docs, model_file, decoded_col="decoded")
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", F.sha2("decoded", 256).alias("decoded_sha256"), exact.alias("exact"))
 

@@ -209,6 +209,8 @@ def test_pieces_decode_to_the_text(docs, rows, none):
     decoded = pieces.decode(pieces.encode(docs, model, frequent=50), model)
     assert decoded.columns == [*docs.columns, "piece_ids", "decoded"]
     assert {r["doc_id"]: r["decoded"] for r in decoded.collect()} == {i: text or "" for i, text, *_ in rows}
+    at_once = pieces.encode(docs, model, frequent=50, decoded_col="decoded")
+    assert at_once.columns == decoded.columns and at_once.exceptAll(decoded).isEmpty()
     odd = docs.sparkSession.createDataFrame([(1, None), (2, [])], "id long, piece_ids array<int>")
     assert {r["id"]: r["decoded"] for r in pieces.decode(odd, model).collect()} == {1: None, 2: ""}
     spark = docs.sparkSession
