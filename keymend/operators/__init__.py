@@ -4,12 +4,7 @@ Every operator takes and returns DataFrames, keeps unknown columns and their ord
 is built from joins, aggregates and built-in expressions only.
 """
 
-from keymend.operators.collisions import (
-    find_colliding,
-    find_key_collisions,
-    find_movable,
-    split_collisions,
-)
+from keymend.operators.collisions import find_key_collisions, split_collisions
 from keymend.operators.compare import change_counts, change_log, delete_only_counts
 from keymend.operators.delete import delete_matching
 from keymend.operators.duplicates import case_variants, find_duplicates, key_groups, map_copies
@@ -29,10 +24,8 @@ __all__ = [
     "change_log",
     "delete_matching",
     "delete_only_counts",
-    "find_colliding",
     "find_duplicates",
     "find_key_collisions",
-    "find_movable",
     "key_groups",
     "lookup_columns",
     "map_copies",

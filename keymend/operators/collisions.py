@@ -8,22 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.columns import lookup_guard, own_columns
-from keymend.operators.nulls import not_in
+from keymend.functions.columns import own_columns
+from keymend.operators.nulls import not_in, present_patterns
 
 
-def _candidates(df, col, mapping, after, before, mapped, p):
-    m = mapping.select(F.col(after).alias(f"{p}after"), F.col(before).alias(mapped))
-    return df.join(m, F.col(col) == F.col(f"{p}after"), "inner").drop(f"{p}after")
-
-
-def _holders(df, col, mapping, before, p):
-    """Rows of ``df`` whose ``col`` is a mapping target: the only rows that can hold a new key."""
-    targets = mapping.select(F.col(before).alias(f"{p}target")).distinct()
-    return df.join(targets, F.col(col) == F.col(f"{p}target"), "left_semi")
-
-
-def find_colliding(
+def split_collisions(
     df: DataFrame,
     id_col: str,
     col: str,
@@ -34,69 +23,36 @@ def find_colliding(
     mapped: str = "mapped",
     holder: str = "holder_id",
 ) -> DataFrame:
-    """Rows due to be remapped whose new unique key is already held by a row of ``df``.
+    """Rows due to be remapped, each marked by whether its new unique key is taken or free.
+
+    Rows whose ``col`` is a mapped after id get ``mapped`` = the before id, which must not be
+    NULL; the new key is (``mapped``, *``rest``).  ``n_holders`` counts the rows of ``df`` that
+    hold it, all columns non-NULL, and ``holder`` is the lowest id among them.  ``free`` tells
+    that the new key is NOT IN the keys of ``df``; by SQL's NULL rules a row may be neither
+    held nor free.
 
-    Rows whose ``col`` is a mapped after id get ``mapped`` = the before id; the new key
-    is (``mapped``, *``rest``), all non-NULL.  ``holder`` is the id of the row holding
-    it.  A key held by two or more rows fails the query, as a scalar lookup would.
-    The lookup side is grouped by key first (map-side combined), and only rows whose
-    ``col`` is a mapping target are read into it.
+    One outer join answers both questions where no key holds a NULL; each NULL pattern that
+    occurs adds a join with the rows of that pattern.  Keys are grouped before the join
+    (map-side combined), and only rows whose ``col`` is a mapping target or NULL are read for it.
     """
     p = "__coll_"
-    cand = _candidates(df, col, mapping, after, before, mapped, p)
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in rest], F.lit(True))
-    lookup = (
-        _holders(df, col, mapping, before, p)
-        .where(not_null)
+    pairs = mapping.select(F.col(after).alias(f"{p}after"), F.col(before).alias(mapped))
+    due = df.join(pairs, F.col(col) == F.col(f"{p}after")).drop(f"{p}after")
+    targets = mapping.select(F.col(before).alias(f"{p}target")).distinct()
+    holders = df.join(targets, F.col(col) == F.col(f"{p}target"), "left_semi")
+    taken = (
+        holders.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in rest], F.lit(True)))
         .groupBy(F.col(col).alias(f"{p}key"), *[F.col(c).alias(f"{p}r_{c}") for c in rest])
         .agg(F.min(id_col).alias(holder), F.count(F.lit(1)).alias(f"{p}n"))
     )
-    cond = [F.col(mapped) == F.col(f"{p}key")] + [F.col(c) == F.col(f"{p}r_{c}") for c in rest]
-    cond.append(lookup_guard(f"{p}n", id_col, f"ambiguous original for a remapped {col}"))
-    return cand.join(lookup, reduce(lambda a, b: a & b, cond), "inner").select(*own_columns(cand), holder)
-
-
-def find_movable(
-    df: DataFrame,
-    col: str,
-    mapping: DataFrame,
-    rest: Sequence[str],
-    after: str = "after_id",
-    before: str = "before_id",
-    mapped: str = "mapped",
-) -> DataFrame:
-    """Rows due to be remapped whose new key (``mapped``, *``rest``) is NOT IN the keys of ``df``.
-
-    SQL NULL rules apply, so a row with a NULL in its new key may qualify for neither
-    this nor :func:`find_colliding`.  Rows of ``df`` whose ``col`` is neither a mapping
-    target nor NULL are definitely different from every new key and are left out of the
-    ``NOT IN`` side.  The mapping's before ids must not be NULL.
-    """
-    p = "__move_"
-    cand = _candidates(df, col, mapping, after, before, mapped, p)
-    right = df.where(F.col(col).isNull()).unionByName(_holders(df, col, mapping, before, p))
-    return not_in(cand, right, [mapped, *rest], [col, *rest])
-
-
-def split_collisions(
-    df: DataFrame,
-    id_col: str,
-    col: str,
-    mapping: DataFrame,
-    rest: Sequence[str],
-    after: str = "after_id",
-    before: str = "before_id",
-    mapped: str = "mapped",
-    holder: str = "holder_id",
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows due to be remapped by whether their new unique key is already taken.
-
-    Returns ``(colliding, movable)`` from :func:`find_colliding` and
-    :func:`find_movable`.
-    """
-    colliding = find_colliding(df, id_col, col, mapping, rest, after, before, mapped, holder)
-    movable = find_movable(df, col, mapping, rest, after, before, mapped)
-    return colliding, movable
+    same = [F.col(mapped) == F.col(f"{p}key")] + [F.col(c) == F.col(f"{p}r_{c}") for c in rest]
+    marked = due.join(taken, reduce(lambda a, b: a & b, same), "left").select(
+        *own_columns(due), holder, F.coalesce(f"{p}n", F.lit(0)).alias("n_holders")
+    )
+    new_key, patterns = [mapped, *rest], present_patterns(due, [mapped, *rest])
+    keys = df.where(F.col(col).isNull()).unionByName(holders)
+    marked = not_in(marked, keys, new_key, [col, *rest], flag="free", left_patterns=patterns, equal_known=True)
+    return marked.withColumn("free", F.col("free") & (F.col("n_holders") == 0))
 
 
 def find_key_collisions(

@@ -53,6 +53,7 @@ def not_in(
     flag: str | None = None,
     right_null_free: bool = False,
     left_patterns: Sequence[int] | None = None,
+    equal_known: bool = False,
 ) -> DataFrame:
     """Rows of ``left`` whose ``left_cols`` tuple is NOT IN ``right_cols`` of ``right``.
 
@@ -64,6 +65,8 @@ def not_in(
     the right side).  ``left_patterns`` lists the NULL patterns of the left rows whose
     answer matters (skipping the scan of the left side); rows of other patterns come out
     as TRUE.  With one column both left patterns are assumed, which costs nothing.
+    ``equal_known`` tells that the caller has looked up equal keys without NULLs already:
+    only pairs of rows with a NULL on either side are compared.
 
     Plan: with no NULL on either side this is one hash ``left_anti`` join.  Otherwise
     every (left pattern L, right pattern R) pair adds one left join against the distinct
@@ -107,7 +110,7 @@ def not_in(
             lambda a, b: a & b, [F.col(left_cols[i]) == F.col(f"{prefix}{tag}k{i}") for i in idx]
         )
 
-    if flag is None and lps == [full] and right_patterns == [full]:
+    if flag is None and lps == [full] and right_patterns == [full] and not equal_known:
         return left.join(keys_on(list(range(k)), full, ""), key_cond(list(range(k)), ""), "left_anti")
 
     code = null_pattern(left_cols)
@@ -118,6 +121,8 @@ def not_in(
         in_pattern = F.lit(True) if len(lps) == 1 else code == F.lit(lp)
         for ri, rp in enumerate(right_patterns):
             shared = lp & rp
+            if equal_known and shared == full:
+                continue
             if shared == 0:
                 # A right row with NULL wherever this left pattern has a value blocks it.
                 blocked.append(in_pattern)

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import row_key
 from keymend.operators.duplicates import case_variants, key_groups
-from keymend.operators.materialize import materialize
 from keymend.operators.remap import lookup_columns, remap_column
-from keymend.operators.sizing import broadcast_if_small
+from keymend.operators.sizing import broadcast_if_small, small_side
 from keymend.plans import steps
 from keymend.plans.repair import RepairPlan, unique_key_violations
 
@@ -203,59 +202,34 @@ def check_unique_keys(plan: RepairPlan) -> DataFrame:
 
 
 def dangling(
-    child: DataFrame, col: str, parent: DataFrame, parent_col: str, table: str, key_cols: list[str]
+    children: list[tuple[str, DataFrame, list[str], dict[str, str]]], parents: dict[str, DataFrame]
 ) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``col`` matches no ``parent_col`` of ``parent``.
+    """Rows whose non-NULL references match no ``id`` of the table they point at.
 
-    The distinct referenced values are checked first (a map-side combine), then only
-    the rows holding a missing value are fetched, so a hot reference never crowds one
-    task.  Columns: ``table_name``, ``column_name``, ``row_key``, ``missing_id``.
+    ``children`` holds (table name, rows, key columns, {column: parent name}).  All references
+    of a row are taken together as one array, so each child is read twice however many columns it
+    refers by: for its distinct references (a map-side combine, so a hot one never crowds a
+    task), which one anti join checks against the ids of all parents, and for the rows that hold
+    a missing one.  Columns: ``table_name``, ``column_name``, ``row_key``, ``missing_id``.
     """
-    refs = child.select(F.col(col).alias("__ref")).where(F.col("__ref").isNotNull()).distinct()
-    missing = refs.join(parent.select(F.col(parent_col).alias("__pid")), F.col("__ref") == F.col("__pid"), "left_anti")
-    rows = child.join(missing, F.col(col) == F.col("__ref"), "left_semi")
-    return rows.select(
-        F.lit(table).alias("table_name"),
-        F.lit(col).alias("column_name"),
-        row_key(*key_cols).alias("row_key"),
-        F.col(col).alias("missing_id"),
-    ).distinct()
-
-
-def dangling_many(
-    edges: list[tuple[DataFrame, str, str, list[str]]], parent: DataFrame, parent_col: str
-) -> DataFrame:
-    """:func:`dangling` for several references into one parent, checked in one join.
-
-    ``edges`` holds (child, column, table name, key columns).  The distinct references
-    of every edge are tagged, unioned and checked against the parent ids with a single
-    anti join, so the parent's ids are shuffled once however many columns point at it.
-    The missing references, normally few, are stored once and fetched per edge.
-    """
-    refs = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            child.select(F.lit(i).alias("__edge"), F.col(col).alias("__ref"))
-            .where(F.col("__ref").isNotNull())
-            for i, (child, col, _, _) in enumerate(edges)
-        ],
-    ).distinct()
-    missing = materialize(
-        refs.join(parent.select(F.col(parent_col).alias("__pid")), F.col("__ref") == F.col("__pid"), "left_anti")
-    )
-    parts = []
-    for i, (child, col, table, key_cols) in enumerate(edges):
-        gone = broadcast_if_small(missing.where(F.col("__edge") == F.lit(i)).select("__ref"))
-        rows = child.join(gone, F.col(col) == F.col("__ref"), "left_semi")
-        parts.append(
-            rows.select(
-                F.lit(table).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                row_key(*key_cols).alias("row_key"),
-                F.col(col).alias("missing_id"),
-            ).distinct()
-        )
-    return _union(parts)
+    def references(columns: dict[str, str]) -> Column:
+        return F.explode(F.array(*[
+            F.struct(F.lit(parent).alias("parent"), F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("missing_id"))
+            for col, parent in columns.items()
+        ])).alias("ref")
+
+    used = _union([
+        rows.select(references(columns)).select("ref.parent", "ref.missing_id").where("missing_id is not null").distinct()
+        for _, rows, _, columns in children
+    ])
+    ids = _union([df.select(F.lit(name).alias("parent"), F.col("id").alias("missing_id")) for name, df in parents.items()])
+    missing = small_side(used.distinct().join(ids, ["parent", "missing_id"], "left_anti"))
+    return _union([
+        rows.select(row_key(*key_cols).alias("row_key"), references(columns)).select("row_key", "ref.*")
+        .join(missing, ["parent", "missing_id"], "left_semi")
+        .select(F.lit(table).alias("table_name"), "column_name", "row_key", "missing_id").distinct()
+        for table, rows, key_cols, columns in children
+    ])
 
 
 LINK_KEY = ["root_prop_id", "contained_in", "prop_index"]
@@ -278,20 +252,17 @@ def check_references(
         cls.where(F.col("java_class_name") == F.lit(string_class)).select(F.col("id").alias("__sc"))
     )
     string_values = values.join(string_classes, F.col("actual_type_id") == F.col("__sc"), "left_semi")
-    to_values = [
-        *[(ctx, s, "prop_unique_ctx", ["id"]) for s in steps.SLOTS],
-        (link, "key_prop_id", "prop_link", link_key),
-        (link, "value_prop_id", "prop_link", link_key),
-        (app, "app_name_id", "audit_app", ["id"]),
-        (entry, "audit_user_id", "audit_entry", ["id"]),
-    ]
-    parts = [
-        dangling(values, "actual_type_id", cls, "id", "prop_value", ["id"]),
-        dangling(string_values, "long_value", strings, "id", "prop_value", ["id"]),
-        dangling_many(to_values, values, "id"),
-        dangling(entry, "audit_app_id", app, "id", "audit_entry", ["id"]),
-    ]
-    return _union(parts)
+    return dangling(
+        [
+            ("prop_value", values, ["id"], {"actual_type_id": "class"}),
+            ("prop_value", string_values, ["id"], {"long_value": "string"}),
+            ("prop_unique_ctx", ctx, ["id"], dict.fromkeys(steps.SLOTS, "value")),
+            ("prop_link", link, link_key, {"key_prop_id": "value", "value_prop_id": "value"}),
+            ("audit_app", app, ["id"], {"app_name_id": "value"}),
+            ("audit_entry", entry, ["id"], {"audit_user_id": "value", "audit_app_id": "app"}),
+        ],
+        {"class": cls, "string": strings, "value": values, "app": app},
+    )
 
 
 def residual_duplicates(final: dict[str, DataFrame]) -> DataFrame:

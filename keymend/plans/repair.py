@@ -93,11 +93,11 @@ class RepairPlan:
                 False,
             ),
             "value_duplicates": (
-                lambda: steps.value_duplicates(self.value_keys(), s("class_duplicates")),
+                lambda: steps.value_duplicates(self.value_split()),
                 True,
             ),
             "value_movable": (
-                lambda: steps.value_movable(self.value_keys(), s("class_duplicates")),
+                lambda: steps.value_movable(self.value_split()),
                 True,
             ),
             "value_class_remap": (
@@ -163,13 +163,17 @@ class RepairPlan:
         """The plan of step ``name`` on the stored results of the steps before it."""
         return self._builders[name][0]()
 
-    def value_keys(self) -> DataFrame:
-        """Class and number of every value once its string is the original: stored once, as
-        pairing and moving values each read it several times."""
-        if "_value_keys" not in self._built:
-            keys = self.step("value_string_remap").select("id", "actual_type_id", "long_value")
-            self._built["_value_keys"] = materialize(keys) if self.materialize_mappings else keys
-        return self._built["_value_keys"]
+    def value_split(self) -> DataFrame:
+        """Values of copied classes, marked for pairing or moving: stored once for both steps.
+
+        So are the class and number of every value once its string is the original, which
+        the marking reads several times.
+        """
+        if "_value_split" not in self._built:
+            keep = materialize if self.materialize_mappings else (lambda df: df)
+            keys = keep(self.step("value_string_remap").select("id", "actual_type_id", "long_value"))
+            self._built["_value_split"] = keep(steps.value_split(keys, self.step("class_duplicates")))
+        return self._built["_value_split"]
 
     def step(self, name: str) -> DataFrame:
         """The DataFrame of step ``name``, built (and materialised if reused) once."""

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import lookup_guard, unicode_lower
-from keymend.operators.collisions import find_colliding, find_key_collisions, find_movable
+from keymend.operators.collisions import find_key_collisions, split_collisions
 from keymend.operators.delete import delete_matching
 from keymend.operators.duplicates import find_duplicates
 from keymend.operators.remap import (
@@ -109,30 +109,30 @@ def value_string_remap(
     )
 
 
-def _class_pairs(class_map: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        class_map.select("after_problem_type_id", "before_problem_type_id")
-    )
-
-
-def value_duplicates(values: DataFrame, class_map: DataFrame) -> DataFrame:
-    """Pair each value of a copied class with the value holding its number under the original.
-
-    Fails when a value finds two or more such originals.
-    """
-    colliding = find_colliding(
+def value_split(values: DataFrame, class_map: DataFrame) -> DataFrame:
+    """Values of copied classes, marked by whether the original class holds their number."""
+    pairs = broadcast_if_small(class_map.select("after_problem_type_id", "before_problem_type_id"))
+    return split_collisions(
         values,
         "id",
         "actual_type_id",
-        _class_pairs(class_map),
+        pairs,
         ["long_value"],
         after="after_problem_type_id",
         before="before_problem_type_id",
         mapped="actual_type_id_before_problem",
         holder="before_problem_id",
-    )
-    return colliding.select(
-        F.col("id").alias("after_problem_id"),
+    ).withColumnRenamed("id", "after_problem_id")
+
+
+def value_duplicates(split: DataFrame) -> DataFrame:
+    """Pair each value of a copied class with the value holding its number under the original.
+
+    Fails when a value finds two or more such originals.
+    """
+    only_one = lookup_guard("n_holders", "after_problem_id", "ambiguous original for a remapped actual_type_id")
+    return split.where((F.col("n_holders") > 0) & only_one).select(
+        "after_problem_id",
         "before_problem_id",
         "actual_type_id",
         "actual_type_id_before_problem",
@@ -140,19 +140,10 @@ def value_duplicates(values: DataFrame, class_map: DataFrame) -> DataFrame:
     )
 
 
-def value_movable(values: DataFrame, class_map: DataFrame) -> DataFrame:
+def value_movable(split: DataFrame) -> DataFrame:
     """Values of a copied class whose number is free (SQL NOT IN) under the original class."""
-    movable = find_movable(
-        values,
-        "actual_type_id",
-        _class_pairs(class_map),
-        ["long_value"],
-        after="after_problem_type_id",
-        before="before_problem_type_id",
-        mapped="actual_type_id_before_problem",
-    )
-    return movable.select(
-        F.col("id").alias("after_problem_id"),
+    return split.where("free").select(
+        "after_problem_id",
         "actual_type_id",
         "actual_type_id_before_problem",
         "long_value",

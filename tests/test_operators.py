@@ -15,6 +15,7 @@ from keymend.operators import (
     find_duplicates,
     not_in,
     remap_column,
+    split_collisions,
 )
 
 VALUE = st.one_of(st.none(), st.integers(min_value=0, max_value=2))
@@ -133,3 +134,21 @@ def test_utc_month_ignores_session_zone(spark):
         assert ts.select(utc_month("ts")).first()[0] == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@pytest.mark.parametrize("nulls", [[], [(7, 10, None)], [(8, None, 5)], [(9, None, None)], [(7, 10, None), (8, None, 5)]])
+def test_new_keys_are_taken_or_free_by_sql_rules(spark, nulls):
+    held = [(1, 10, 1), (2, 10, 2), (3, 10, 2), (4, 11, 3), (5, 12, 1)]
+    due = [(20, 30, 1), (21, 30, 2), (22, 30, 3), (23, 31, 3), (24, 31, None), (25, 32, 5), (26, 32, 1)]
+    table = held + nulls + due
+    originals = {30: 10, 31: 11, 32: 13}
+    df = spark.createDataFrame(table, "id bigint, kind bigint, number bigint")
+    mapping = spark.createDataFrame(list(originals.items()), "after_id bigint, before_id bigint")
+    found = {r["id"]: (r["mapped"], r["holder_id"], r["n_holders"], r["free"])
+             for r in split_collisions(df, "id", "kind", mapping, ["number"]).collect()}
+    expected = {}
+    for i, kind, number in due:
+        holders = [r[0] for r in table if r[1:] == (originals[kind], number) and number is not None]
+        free = sql_not_in((originals[kind], number), [r[1:] for r in table]) is True
+        expected[i] = (originals[kind], min(holders, default=None), len(holders), free)
+    assert found == expected

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from keymend.operators import split_collisions
 from keymend.plans import queries as q
 from keymend.plans import steps
 from keymend.sources.store import read_store
@@ -68,3 +69,16 @@ def test_audit_log_is_not_shuffled(spark):
     physical = text.split("\n\n")[0]
     assert "Exchange hashpartitioning" not in physical
     assert physical.count("BroadcastHashJoin") >= 2
+
+
+def test_references_of_a_table_are_fetched_in_one_pass(spark):
+    """Two columns of the audit log point at other tables; their broken references take one scan."""
+    text = plan_text(q.check_references(spark, f"{data_dir()}/sf0.001"))
+    assert text.count("audit_entry.parquet") == 1
+
+
+def test_new_keys_without_nulls_take_one_outer_join(spark):
+    values = spark.createDataFrame([(1, 10, 1), (2, 30, 1), (3, 30, 2)], "id long, kind long, number long")
+    mapping = spark.createDataFrame([(30, 10)], "after_id long, before_id long")
+    physical = plan_text(split_collisions(values, "id", "kind", mapping, ["number"])).split("\n\n")[0]
+    assert physical.count("LeftOuter") == 1 and "LeftAnti" not in physical
