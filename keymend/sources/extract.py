@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,24 +27,55 @@ SPLIT_BY = {
 
 @dataclass
 class Database:
-    """How to ask a database a query, and how to read a table by one condition per part."""
+    """How to ask a database a query, read a table by one condition per part, and see how a column is spread.
+
+    ``tiles``, given a table, a column and a number, returns (lowest, highest, rows) of that many equally
+    large groups of rows in the order of the column, without its NULLs.
+    """
 
     query: Callable[[str], DataFrame]
     read: Callable[[str, list[str]], DataFrame]
+    tiles: Callable[[str, str, int], list[tuple]]
 
 
 def jdbc_database(spark: SparkSession, url: str, properties: dict[str, str]) -> Database:
     """A database behind a JDBC driver; each part of a table is read through its own connection."""
-    return Database(
-        lambda sql: spark.read.jdbc(url, f"({sql}) q", properties=properties),
-        lambda table, parts: spark.read.jdbc(url, table, predicates=parts, properties=properties))
+
+    def query(sql: str) -> DataFrame:
+        return spark.read.jdbc(url, f"({sql}) q", properties=properties)
+
+    def tiles(table: str, column: str, n: int) -> list[tuple]:
+        return [tuple(t) for t in query(
+            f"SELECT MIN(c) AS lo, MAX(c) AS hi, COUNT(*) AS n FROM (SELECT {column} AS c, NTILE({n}) OVER (ORDER BY {column}) AS tile "
+            f"FROM {table} WHERE {column} IS NOT NULL) t GROUP BY tile").collect()]
+
+    return Database(query, lambda table, parts: spark.read.jdbc(url, table, predicates=parts, properties=properties), tiles)
+
+
+def estimated_tiles(df: DataFrame, column: str, n: int) -> list[tuple]:
+    """(lowest, highest, rows) of ``n`` equally large groups of rows in the order of ``column``.
+
+    Spark would number all rows of a table in one task.  Here each task summarises its values instead, so
+    a group's edge may lie off by a ten-thousandth of the rows, or a hundredth of a group if that is less.
+    """
+    values = df.select(F.expr(column).alias("c")).where("c is not null")
+    total = values.count()
+    sizes = [size for i in range(n) if (size := total // n + (i < total % n))]
+    edges = [rank for end, size in zip(accumulate(sizes), sizes) for rank in (end - size + 0.5, end - 0.5)]
+    if not edges:
+        return []
+    found = values.agg(F.percentile_approx("c", [rank / total for rank in edges], max(10_000, 100 * n))).first()[0]
+    return list(zip(found[::2], found[1::2], sizes))
 
 
 def spark_database(spark: SparkSession, tables: dict[str, DataFrame]) -> Database:
     """Tables that Spark itself can read, asked and read in parts like a database's."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return Database(spark.sql, lambda table, parts: reduce(lambda a, b: a.unionAll(b), [spark.table(table).where(p) for p in parts]))
+    return Database(
+        spark.sql,
+        lambda table, parts: reduce(lambda a, b: a.unionAll(b), [spark.table(table).where(p) for p in parts]),
+        lambda table, column, n: estimated_tiles(spark.table(table), column, n))
 
 
 def _literal(value: object) -> str:
@@ -86,11 +118,8 @@ def part_conditions(column: str, tiles: list[tuple], n_nulls: int = 0, spread_by
 
 def split_table(db: Database, table: str, column: str, n: int, spread_by: str | None = None) -> list[str]:
     """Conditions for about ``n`` parts of a table, by how the database says its rows are spread."""
-    tiles = db.query(
-        f"SELECT MIN(c) AS lo, MAX(c) AS hi, COUNT(*) AS n FROM (SELECT {column} AS c, NTILE({n}) OVER (ORDER BY {column}) AS tile "
-        f"FROM {table} WHERE {column} IS NOT NULL) t GROUP BY tile").collect()
     n_nulls = db.query(f"SELECT COUNT(*) AS n FROM {table} WHERE {column} IS NULL").first()[0]
-    return part_conditions(column, [tuple(t) for t in tiles], int(n_nulls), spread_by)
+    return part_conditions(column, db.tiles(table, column, n), int(n_nulls), spread_by)
 
 
 def extract_store(

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from keymend.sources.extract import extract_store, spark_database, split_table
 from keymend.sources.snapshot import read_snapshot
@@ -41,6 +43,16 @@ def test_every_row_is_in_one_part(spark, views, uneven, column, spread_by, n):
         assert max(map(len, got)) < len(uneven) / 4
 
 
+@pytest.mark.parametrize("column", ["v", "at", "n"])
+def test_tiles_are_found_without_numbering_all_rows_in_one_task(spark, views, uneven, column):
+    asked = []
+    split_table(replace(views, query=lambda sql: asked.append(sql) or spark.sql(sql)), "uneven_rows", column, 8, "n")
+    assert not [sql for sql in asked if " OVER " in sql]
+    numbered = spark.sql(f"SELECT {column} AS c, NTILE(8) OVER (ORDER BY {column}) AS tile FROM uneven_rows WHERE {column} IS NOT NULL")
+    exact = numbered.groupBy("tile").agg(F.min("c"), F.max("c"), F.count("c")).orderBy("tile").drop("tile").collect()
+    assert views.tiles("uneven_rows", column, 8) == [tuple(r) for r in exact]
+
+
 def test_a_column_without_values(spark, views):
     spark.createDataFrame([(1, None)] * 5, "n long, v long").createOrReplaceTempView("no_values")
     assert sum(spark.table("no_values").where(p).count() for p in split_table(views, "no_values", "v", 4, "n")) == 5
