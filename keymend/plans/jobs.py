@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.compare import change_log as table_change_log
-from keymend.operators.materialize import materialize, temporary_results
+from keymend.operators.materialize import materialize, store, temporary_results
+from keymend.plans.publish import CHANGED
 from keymend.plans.repair import (
+    CHECKED_TABLES,
     MAPPINGS,
     RepairPlan,
     check_unique_keys,
+    deleted_rows,
     plan_summary,
     repair,
     repair_store,
-    touched_rows,
+    rewritten_rows,
 )
 from keymend.sources.snapshot import (
     new_run_id,
@@ -68,22 +71,24 @@ def publish_mappings(plan: RepairPlan, database: str, location: str) -> DataFram
     return _union(parts)
 
 
+def checked_rows(plan: RepairPlan) -> dict[str, DataFrame]:
+    """The rows of :func:`rewritten_rows`, once no unique key would break.
+
+    The checked tables are stored, so that the check and the caller share one computation.
+    """
+    kept = rewritten_rows(plan)
+    kept |= {name: store(kept[name]) for name in CHECKED_TABLES}
+    check_unique_keys(kept)
+    return kept
+
+
 def change_log(plan: RepairPlan) -> DataFrame:
     """Every deleted row and changed cell the repair makes, per table.
 
-    Only rows a mapping touches can change or vanish in the updated tables, and every
-    copy of a row shares its key, so the log compares just those rows; the tables the
-    repair only deletes from are compared whole.  A repair that would break a unique key
-    fails here as it does when publishing.
+    A repair that would break a unique key fails here as it does when publishing.
     """
-    final = plan.final_tables()
-    check_unique_keys(final)
-    touched = touched_rows(plan)
-    parts = []
-    for n in STORE_TABLES:
-        before, after = touched[n] if n in touched else (plan.tables[n], final[n])
-        parts.append(table_change_log(before, after, ROW_KEYS[n], n))
-    return _union(parts)
+    kept, deleted = checked_rows(plan), deleted_rows(plan)
+    return _union([table_change_log(kept.get(n), deleted.get(n), ROW_KEYS[n], CHANGED[n], n) for n in STORE_TABLES])
 
 
 def rerun_summary(tables: dict[str, DataFrame], target: str) -> DataFrame:

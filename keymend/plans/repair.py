@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import own_columns
-from keymend.operators.compare import change_counts, delete_only_counts
+from keymend.operators.compare import change_counts, delete_only_counts, remember
 from keymend.operators.duplicates import key_groups
 from keymend.operators.materialize import materialize
 from keymend.operators.nulls import present_patterns
 from keymend.operators.remap import narrow_mapping
 from keymend.operators.sizing import broadcast_if_small
 from keymend.plans import steps
-from keymend.plans.publish import publish_rewritten
+from keymend.plans.publish import CHANGED, publish_rewritten
 from keymend.sources.store import STORE_TABLES, StoreOnDemand, check_store
 
 # The step whose result is each table's final state.
@@ -163,16 +163,22 @@ class RepairPlan:
         """The plan of step ``name`` on the stored results of the steps before it."""
         return self._builders[name][0]()
 
-    def value_split(self) -> DataFrame:
-        """Values of copied classes, marked for pairing or moving: stored once for both steps.
+    def build_value_split(self) -> DataFrame:
+        """The plan of :meth:`value_split` on its stored inputs.
 
-        So are the class and number of every value once its string is the original, which
-        the marking reads several times.
+        The class and number of every value, once its string is the original, are stored
+        because the marking reads them several times.
         """
+        if "_value_keys" not in self._built:
+            keys = self.step("value_string_remap").select("id", "actual_type_id", "long_value")
+            self._built["_value_keys"] = materialize(keys) if self.materialize_mappings else keys
+        return steps.value_split(self._built["_value_keys"], self.step("class_duplicates"))
+
+    def value_split(self) -> DataFrame:
+        """Values of copied classes, marked for pairing or moving: stored once for both steps."""
         if "_value_split" not in self._built:
-            keep = materialize if self.materialize_mappings else (lambda df: df)
-            keys = keep(self.step("value_string_remap").select("id", "actual_type_id", "long_value"))
-            self._built["_value_split"] = keep(steps.value_split(keys, self.step("class_duplicates")))
+            split = self.build_value_split()
+            self._built["_value_split"] = materialize(split) if self.materialize_mappings else split
         return self._built["_value_split"]
 
     def step(self, name: str) -> DataFrame:
@@ -281,6 +287,40 @@ def summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFr
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def rewritten_rows(plan: RepairPlan) -> dict[str, DataFrame]:
+    """For each updated table, the rows it keeps, with what the changing columns held before.
+
+    The steps are row-wise once the mappings are fixed and pass unknown columns through, so the former
+    values travel with their row and nothing has to be compared across two versions of a table.
+    """
+    s = plan.step
+    t = {name: remember(plan.tables[name], CHANGED[name]) for name in STORE_TABLES if name not in DELETE_ONLY}
+    values = steps.value_string_remap(t["prop_value"], s("string_duplicates"), plan.tables["prop_class"], plan.string_class)
+    contexts = t["prop_unique_ctx"]
+    for slot in (1, 2, 3):
+        contexts = steps.context_remap_slot(
+            contexts, plan.context_value_map(), s("context_collisions"), slot, plan.slot_patterns())
+    links = steps.link_key_remap(t["prop_link"], plan.link_value_map(), narrow=False)
+    entries = steps.audit_entry_app_remap(t["audit_entry"], s("audit_app_duplicates"))
+    return {
+        "prop_string_value": steps.string_lowercase(t["prop_string_value"], s("string_duplicates")),
+        "prop_value": steps.value_delete(steps.value_class_remap(values, s("value_movable")), s("value_duplicates")),
+        "prop_unique_ctx": contexts,
+        "prop_link": steps.link_value_remap(links, plan.link_value_map(), narrow=False),
+        "audit_entry": steps.audit_entry_user_remap(entries, plan.user_value_map(), narrow=False),
+    }
+
+
+def deleted_rows(plan: RepairPlan) -> dict[str, DataFrame]:
+    """For each table that loses rows, the rows that go."""
+    copies = {
+        "prop_class": plan.step("class_duplicates").select("after_problem_type_id"),
+        "prop_value": plan.step("value_duplicates").select("after_problem_id"),
+        "audit_app": plan.step("audit_app_duplicates").select("after_problem_aa_id"),
+    }
+    return {name: plan.tables[name].join(ids, F.col("id") == F.col(ids.columns[0]), "left_semi") for name, ids in copies.items()}
+
+
 def _hits(df: DataFrame, tests: list[tuple[str, DataFrame, Column | None]]) -> DataFrame:
     """Rows of ``df`` where some column holds one of the given ids (and its condition holds).
 

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import utc_day
+from keymend.operators.compare import differs
 from keymend.operators.sizing import broadcast_if_small, small_side
 from keymend.plans import steps
-from keymend.plans.jobs import ROW_KEYS
-from keymend.plans.repair import RepairPlan, check_unique_keys, touched_rows
-from keymend.sources.store import STORE_TABLES
+from keymend.plans.jobs import ROW_KEYS, checked_rows
+from keymend.plans.repair import RepairPlan, deleted_rows
 
 #: For each count of the fan-out report: the table and its columns that hold value ids.
 VALUE_REFERENCES = {
@@ -128,21 +128,17 @@ def colliding_context_entries(contexts: DataFrame, collisions: DataFrame, links:
         F.coalesce("held", F.lit(False)).alias("in_original"))
 
 
-def _changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row for each key whose row differs between two versions of a table."""
-    keys, cells = ROW_KEYS[name], REPAIRED_COLUMNS.get(name, ())
-    old = before.select(*keys, F.struct(F.lit(0), *cells).alias("old")).distinct()
-    new = after.select(*keys, F.struct(F.lit(0), *cells).alias("new")).distinct()
-    changed = old.join(new, keys, "left").where(~F.col("old").eqNullSafe(F.col("new")))
+def _changes(name: str, rows: DataFrame, action: str) -> DataFrame:
+    """One row for each key among ``rows``, which are all updated or all deleted."""
+    keys, cells = ROW_KEYS[name], REPAIRED_COLUMNS[name] if action == "update" else ()
 
     def carried(column: str, kind: str) -> Column:
-        source = column if column in keys else f"new.{column}" if column in cells else None
-        return (F.col(source) if source else F.lit(None)).cast(kind).alias(column)
+        return (F.col(column) if column in keys or column in cells else F.lit(None)).cast(kind).alias(column)
 
     key_columns = dict.fromkeys(k for table_keys in ROW_KEYS.values() for k in table_keys)
     cell_columns = [c for columns in REPAIRED_COLUMNS.values() for c in columns]
-    return changed.select(
-        F.lit(name).alias("table_name"), F.when(F.col("new").isNull(), "delete").otherwise("update").alias("action"),
+    return rows.select(*keys, *cells).distinct().select(
+        F.lit(name).alias("table_name"), F.lit(action).alias("action"),
         *[carried(c, "bigint") for c in key_columns],
         *[carried(c, "string" if c == "string_end_lower" else "bigint") for c in cell_columns])
 
@@ -155,7 +151,5 @@ def change_set(plan: RepairPlan) -> DataFrame:
     removing the deleted keys gives the repaired tables. A repair that would break a unique
     key fails here too.
     """
-    final = plan.final_tables()
-    check_unique_keys(final)
-    touched = touched_rows(plan)
-    return _union([_changes(n, *touched.get(n, (plan.tables[n], final[n]))) for n in STORE_TABLES])
+    updates = [_changes(n, rows.where(differs(REPAIRED_COLUMNS[n])), "update") for n, rows in checked_rows(plan).items()]
+    return _union(updates + [_changes(n, rows, "delete") for n, rows in deleted_rows(plan).items()])
