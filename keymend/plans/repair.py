@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.functions.columns import own_columns
-from keymend.operators.compare import change_counts, delete_only_counts, remember
+from keymend.operators.compare import change_counts, delete_only_counts, remember, rewrite_counts
 from keymend.operators.duplicates import key_groups
 from keymend.operators.materialize import materialize
 from keymend.operators.nulls import present_patterns
@@ -321,109 +320,16 @@ def deleted_rows(plan: RepairPlan) -> dict[str, DataFrame]:
     return {name: plan.tables[name].join(ids, F.col("id") == F.col(ids.columns[0]), "left_semi") for name, ids in copies.items()}
 
 
-def _hits(df: DataFrame, tests: list[tuple[str, DataFrame, Column | None]]) -> DataFrame:
-    """Rows of ``df`` where some column holds one of the given ids (and its condition holds).
-
-    Each id set is the after-id column of a mapping, so it holds every id once and the
-    left joins cannot repeat a row; a broadcast hint on it is kept.
-    """
-    out = df
-    flags = []
-    for i, (col, ids, cond) in enumerate(tests):
-        mark = f"__hit{i}"
-        keys = ids.select(F.col(ids.columns[0]).alias(f"__hk{i}"), F.lit(True).alias(mark))
-        on = F.col(col) == F.col(f"__hk{i}")
-        if cond is not None:
-            on = on & cond
-        out = out.join(keys, on, "left").drop(f"__hk{i}")
-        flags.append(F.col(mark).isNotNull())
-    return out.where(reduce(lambda a, b: a | b, flags)).select(*own_columns(df))
-
-
-def touched_rows(plan: RepairPlan) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each updated table: its input rows that a mapping touches, and what they become.
-
-    Every other input row passes through the repair unchanged.  The steps are row-wise
-    once the mappings are fixed, so the touched rows are repaired on their own with the
-    plan's mappings.  Small mappings are narrowed and broadcast, so finding the touched
-    rows of a large table does not shuffle it.
-    """
-    t = plan.tables
-    s = plan.step
-    string_map, class_map = s("string_duplicates"), s("class_duplicates")
-    value_map, movable = s("value_duplicates"), s("value_movable")
-    collisions, app_map = s("context_collisions"), s("audit_app_duplicates")
-    copies = value_map.select("after_problem_id")
-
-    out = {}
-    strings = t["prop_string_value"]
-    s_in = strings.where(F.lower(F.col("string_end_lower")) != F.col("string_end_lower"))
-    out["prop_string_value"] = (s_in, steps.string_lowercase(s_in, string_map))
-
-    string_id = steps.string_class_id(t["prop_class"], plan.string_class)
-    v_in = _hits(
-        t["prop_value"],
-        [
-            ("long_value", string_map.select("after_problem_sv_id"), F.col("actual_type_id") == string_id),
-            ("id", movable.select("after_problem_id"), None),
-            ("id", copies, None),
-        ],
-    )
-    v_out = steps.value_string_remap(v_in, string_map, t["prop_class"], plan.string_class)
-    v_out = steps.value_delete(steps.value_class_remap(v_out, movable), value_map)
-    out["prop_value"] = (v_in, v_out)
-
-    ctx = t["prop_unique_ctx"]
-    c_ids = plan.context_value_map().select("after_problem_id")
-    c_in = _hits(ctx, [(slot, c_ids, None) for slot in steps.SLOTS])
-    c_out = c_in
-    for n in (1, 2, 3):
-        c_out = steps.context_remap_slot(c_out, plan.context_value_map(), collisions, n, plan.slot_patterns())
-    out["prop_unique_ctx"] = (c_in, c_out)
-
-    link = t["prop_link"]
-    l_map = plan.link_value_map()
-    l_ids = l_map.select("after_problem_id")
-    l_in = _hits(link, [("key_prop_id", l_ids, None), ("value_prop_id", l_ids, None)])
-    l_out = steps.link_value_remap(steps.link_key_remap(l_in, l_map, narrow=False), l_map, narrow=False)
-    out["prop_link"] = (l_in, l_out)
-
-    entry = t["audit_entry"]
-    lost_or_merged = broadcast_if_small(app_map.select("after_problem_aa_id"))
-    u_map = plan.user_value_map()
-    e_in = _hits(
-        entry,
-        [("audit_app_id", lost_or_merged, None), ("audit_user_id", u_map.select("after_problem_id"), None)],
-    )
-    e_out = steps.audit_entry_user_remap(steps.audit_entry_app_remap(e_in, app_map), u_map, narrow=False)
-    out["audit_entry"] = (e_in, e_out)
-    return out
-
-
 def plan_summary(plan: RepairPlan, after: dict[str, DataFrame]) -> DataFrame:
-    """:func:`summary` of ``plan`` against its repaired tables ``after``, comparing only
-    the rows a mapping touches.
-
-    With ``in = U + T_in`` and ``out = U + T_out`` (U the untouched rows), the rows of
-    ``out`` pairable with identical rows of ``in`` number ``|U| + |T_out & T_in|`` for
-    every multiset, so ``rows_changed = |T_out| - |T_out & T_in|``: only the touched rows
-    are shuffled, not the whole store.  Row counts come from ``after``, which is
-    typically the published snapshot.
+    """:func:`summary` of ``plan`` without comparing tables: each rewritten row tells whether it changed.
+
+    ``after`` are the plan's repaired tables; those that only lose rows are counted there.
     """
-    touched = touched_rows(plan)
-    parts = []
-    for name in STORE_TABLES:
-        counts = delete_only_counts(plan.tables[name], after[name], name)
-        if name in touched:
-            t_in, t_out = touched[name]
-            changed = change_counts(t_in, t_out, name).select(
-                F.col("table_name").alias("__t"), F.col("rows_changed").alias("__changed")
-            )
-            counts = counts.drop("rows_changed").join(changed, F.col("table_name") == F.col("__t")).select(
-                "table_name", "rows_before", "rows_after", F.col("__changed").alias("rows_changed"), "rows_deleted"
-            )
-        parts.append(counts)
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    kept = rewritten_rows(plan)
+    return reduce(lambda a, b: a.unionByName(b), [
+        rewrite_counts(plan.tables[name], kept[name], CHANGED[name], name) if name in kept
+        else delete_only_counts(plan.tables[name], after[name], name)
+        for name in STORE_TABLES])
 
 
 class RepairResult:

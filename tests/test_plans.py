@@ -11,7 +11,7 @@ from keymend.operators import split_collisions
 from keymend.plans import queries as q
 from keymend.plans import steps
 from keymend.plans.jobs import change_log
-from keymend.plans.repair import RepairPlan
+from keymend.plans.repair import RepairPlan, plan_summary
 from keymend.plans.review import change_set
 from keymend.sources.store import read_store
 from tests.conftest import data_dir
@@ -78,7 +78,7 @@ def test_changes_are_found_without_comparing_whole_rows(spark):
     """Each rewritten row carries its former values, so columns that never change aren't even read."""
     tables = read_store(spark, f"{data_dir()}/sf0.001")
     plan = RepairPlan(tables)
-    for df in (change_log(plan), change_set(plan)):
+    for df in (plan_summary(plan, plan.final_tables()), change_log(plan), change_set(plan)):
         text = plan_text(df)
         assert "audit_time" not in text and "audit_values_id" not in text
 
