@@ -40,6 +40,9 @@ COUNTED_IN = {
 DELETES = {
     "class_delete": ("prop_class", None), "audit_app_delete": ("audit_app", None), "value_delete": ("prop_value", "value_class_remap")}
 
+#: Mappings that only pick their rows from the values marked for both: the joins are in the marking.
+SPLIT_VALUES = ("value_duplicates", "value_movable")
+
 
 def _joins(df: DataFrame) -> Counter[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -63,7 +66,9 @@ def dry_run(tables: dict[str, DataFrame]) -> DataFrame:
     spark = tables["prop_class"].sparkSession
     with temporary_results(spark):
         plan = RepairPlan(remembered(tables))
-        rows = [(name, plan.step(name).count(), _strategy(plan.build(name))) for name in MAPPINGS]
+        rows = [
+            (name, plan.step(name).count(), _strategy(plan.build_value_split() if name in SPLIT_VALUES else plan.build(name)))
+            for name in MAPPINGS]
         for last, names in COUNTED_IN.items():
             changed = [~F.col(UPDATES[n][0]).eqNullSafe(F.col(f"__was_{UPDATES[n][0]}")) for n in names]
             counts = plan.step(last).agg(*[F.count(F.when(c, 1)) for c in changed]).first()
