@@ -113,13 +113,14 @@ def _verify(width: int, percent: int) -> Callable:
 
 
 def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between the texts that share a key, enough of them to connect what is similar.
+    """Links (a, b) that connect the similar ones among the texts that share a key.
 
     `members` has a row (key, id, size) for each text of a key's group. In each group the text
     that shares most keys with others is the head: usually the one that the others were copied
     from. Comparing it with the whole group joins most of the group into one component. Where
     several remain, texts of different components are compared too. Only pairs whose short
-    sketches allow the similarity are verified.
+    sketches allow the similarity are verified. Texts joined by the first step are linked to their
+    component's smallest one.
     """
     known = broadcast_if_small(materialize(members.groupBy("id").agg(F.sum("size").alias("known"))))
     head = F.max_by("id", F.struct("known", -F.col("id"))).over(Window.partitionBy("key"))
@@ -144,7 +145,8 @@ def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, width: int
     apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
     rest = members.alias("x").join(members.alias("y"), (F.col("x.key") == F.col("y.key")) & apart & _may_link(percent)).select(*pair).distinct()
     rest = verified(rest.join(first, ["a", "b"], "left_anti"))
-    return first.unionByName(rest).where("linked").select("a", "b")
+    joined = part.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return joined.unionByName(rest.where("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

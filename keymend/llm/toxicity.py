@@ -55,11 +55,15 @@ def _holding(texts: list[bytes], at_once: int = 200) -> tuple[np.ndarray, np.nda
 
 def _typical(harsh: list[bytes], plain: list[bytes]) -> np.ndarray:
     """Byte strings that several toxic texts hold, and at a rate ordinary texts never reach."""
-    (codes, n), (other, m) = _holding(harsh), _holding(plain)
-    at = np.minimum(np.searchsorted(other, codes), len(other) - 1)
-    elsewhere = np.where(other[at] == codes, m[at], 0) / max(len(plain), 1)
+    codes, n = _holding(harsh)
+    codes, n = codes[n >= LEAST_TEXTS], n[n >= LEAST_TEXTS]
+    m = np.zeros(len(codes))  # only for these strings, as ordinary texts hold many more
+    for text in plain if len(codes) else []:
+        found = _grams(text)
+        at = np.minimum(np.searchsorted(codes, found), len(codes) - 1)
+        m[at[codes[at] == found]] += 1
     rate = n / max(len(harsh), 1)
-    marks = codes[(n >= LEAST_TEXTS) & (rate > TYPICAL * (elsewhere + 1 / max(len(plain), 1)))]
+    marks = codes[rate > TYPICAL * (m / max(len(plain), 1) + 1 / max(len(plain), 1))]
     return marks if len(marks) else np.zeros(1, np.uint64)
 
 
@@ -161,7 +165,7 @@ def train_on(
     sample = docs.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").alias("_text")).join(
         F.broadcast(chosen), "_id").where(F.col("_text").isNotNull())
     so_far = F.sum(F.octet_length("_text")).over(Window.orderBy(F.xxhash64("_id"), "_id", "_text"))
-    sample = sample.withColumn("_so_far", so_far).where(F.col("_so_far") <= most_bytes).drop("_so_far").toPandas()
+    sample = sample.withColumn("_so_far", so_far).where(F.col("_so_far") <= most_bytes).drop("_so_far").toArrow().to_pandas()
     sample = sample.sort_values("_id").drop_duplicates("_text").sample(frac=1, random_state=5) if len(sample) else pd.DataFrame({"_text": [], "_toxic": []})
     return train(sample["_text"].tolist(), sample["_toxic"].to_numpy() == 1)
 

@@ -80,6 +80,17 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {199: 199, 200: 199}
 
 
+def test_components_of_stars_take_few_jobs(spark):
+    """Every job and its tasks stay in the driver's memory for a while."""
+    edges = spark.createDataFrame([(k * 100, k * 100 + i) for k in range(5) for i in range(1, 50)], "a long, b long")
+    spark.sparkContext.setJobGroup("stars", "components of stars")
+    try:
+        assert components(edges).count() == 250
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stars")) <= 16
+
+
 def test_repeats_match_counting_every_string(docs, rows, none):
     length = 400
     raw = {i: (t or "").encode() for i, t, *_ in rows}
