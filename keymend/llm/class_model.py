@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.llm.textbytes import mix, text_buffer, text_slices, words
-from keymend.operators.materialize import materialize
+from keymend.operators.materialize import store, stored_for_now
 
 SEEDS, CLASSES, EXCHANGES = 1000, 64, 8
 #: The classes and one more, for words without a class.
@@ -271,21 +271,23 @@ def _word_classes(learnt: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray,
             near = near.unionByName(far.select("token", F.explode(codes).alias("code"), F.lit(1).cast("long").alias("n")))
         own = classes.select("token", (F.col("class") + 2 * STATES).alias("code"), F.lit(0).cast("long").alias("n"))
         side = F.floor(F.col("code") / STATES)
-        words_near = materialize(
+        words_near = (
             near.unionByName(own).repartition("token").groupBy("token", "code").agg(F.sum("n").alias("n")).groupBy("token").agg(
                 F.coalesce(F.max(F.when(side == 2, F.col("code") - 2 * STATES)), F.lit(-1)).alias("own"),
                 F.coalesce(F.sum(F.when(side == 1, F.col("n"))), F.lit(0)).alias("n"),
                 F.collect_list(F.when(side != 2, F.struct("code", "n"))).alias("parts")).where("n > 0"))
-        flows = words_near.select("own", (F.col("n") == 1).alias("once"), F.explode("parts").alias("p")).groupBy("own", "once", "p.code").agg(
-            F.sum("p.n").alias("n")).toPandas()  # classes by classes, whatever the number of words
-        own, code, n = (flows[c].to_numpy(int) for c in ("own", "code", "n"))
-        table = np.zeros((CLASSES, CLASSES))
-        inside = (own >= 0) & (code < CLASSES)
-        np.add.at(table, (own[inside], code[inside]), n[inside])
-        if turn == ROUNDS:
-            once = np.bincount(code, n * flows["once"].to_numpy(bool), AFTER_ONCE + 1)
-            return words_near.select("token", F.col("own").alias("class"), "n"), table, np.append(once[STATES:STATES + CLASSES], once[AFTER_ONCE]), once[:CLASSES]
-        classes = materialize(words_near.mapInArrow(_exchange(table, turn), "token long, class long, n long"))
+        with stored_for_now(words_near) as words_near:  # by far the largest result, and of no use to the next round
+            flows = words_near.select("own", (F.col("n") == 1).alias("once"), F.explode("parts").alias("p")).groupBy("own", "once", "p.code").agg(
+                F.sum("p.n").alias("n")).toPandas()  # classes by classes, whatever the number of words
+            own, code, n = (flows[c].to_numpy(int) for c in ("own", "code", "n"))
+            table = np.zeros((CLASSES, CLASSES))
+            inside = (own >= 0) & (code < CLASSES)
+            np.add.at(table, (own[inside], code[inside]), n[inside])
+            if turn == ROUNDS:
+                once = np.bincount(code, n * flows["once"].to_numpy(bool), AFTER_ONCE + 1)
+                classes = store(words_near.select("token", F.col("own").alias("class"), "n"))
+                return classes, table, np.append(once[STATES:STATES + CLASSES], once[AFTER_ONCE]), once[:CLASSES]
+            classes = store(words_near.mapInArrow(_exchange(table, turn), "token long, class long, n long"))
         figures, others = _at_hand(classes)
 
 

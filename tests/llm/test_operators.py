@@ -271,6 +271,20 @@ def test_class_model_learns_from_rare_words(spark, monkeypatch):
     assert all(again[i] == pytest.approx(found[i]) for i in found)
 
 
+def test_class_model_keeps_little_on_disk(spark, tmp_path):
+    """Made-up words. What a round of clustering counts is gone when the next one begins."""
+    draw = random.Random(5)
+    texts = [(i, " ".join(f"w{int(draw.paretovariate(0.3)) % 30000}" for _ in range(300))) for i in range(400)]
+    usual = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.lit(True)).collect()
+    finally:
+        spark.sparkContext.setCheckpointDir(os.path.dirname(usual))
+    kept = sum(p.stat().st_size for p in tmp_path.rglob("*") if p.is_file())
+    assert kept < 2 * sum(len(t) for _, t in texts)
+
+
 def test_toxicity_learns_marked_texts(spark):
     """The insults are made-up words; every second text holds some."""
     draw = random.Random(9)
